@@ -123,7 +123,7 @@ def clean_code(c: str | Column) -> Column:
 def epoch_seconds_to_timestamp(c: str | Column) -> Column:
     """Text of decimal digits as seconds after 1970-01-01 UTC; other text gives null."""
     c = col_of(c)
-    return F.when(c.rlike(r"^[0-9]+$"), F.timestamp_seconds(F.try_cast(c, "bigint")))
+    return F.when(c.rlike(r"^[0-9]+$"), F.timestamp_seconds(c.try_cast("bigint")))
 
 
 SHARES_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -135,16 +135,14 @@ def trimmed_matches(c: str | Column, pattern: str) -> Column:
 
     Null input gives false.
     """
-    c = col_of(c)
-    return F.coalesce(F.trim(c).rlike(pattern), F.lit(False))
+    return F.coalesce(strip_white(c).rlike(pattern), F.lit(False))
 
 
 def parse_decimal_text(c: str | Column, pattern: str = SHARES_PATTERN,
                        dtype: str = "decimal(38,10)") -> Column:
     """Parse typed-in numbers: trimmed, optional sign, digits, optional decimals."""
-    c = col_of(c)
-    t = F.trim(c)
-    return F.when(trimmed_matches(c, pattern), F.try_cast(F.regexp_replace(t, r"^\+", ""), dtype))
+    t = strip_white(c)
+    return F.when(trimmed_matches(c, pattern), F.regexp_replace(t, r"^\+", "").try_cast(dtype))
 
 
 def safe_divide(a: str | Column, b: str | Column) -> Column:
