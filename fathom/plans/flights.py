@@ -19,11 +19,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from fathom.functions.scalars import clean_code, equal_width_bin, md5_bucket, threshold_label
 from fathom.operators import metrics
 from fathom.operators.stats import describe_numeric, distinct_counts
 from fathom.operators.tuning import cv_search, grid, holdout_search
+from fathom.sources.files import csv_scan_checked
 from fathom.sources.tables import read_table
 
 FLIGHT_COLUMNS = ["flight_id", "DayofMonth", "DayOfWeek", "Carrier", "OriginAirportID",
@@ -70,6 +72,29 @@ def _with_fold(df: DataFrame, folds: int) -> DataFrame:
     return df.withColumn("fold", (md5_bucket("fold", "flight_id") % folds).cast("int"))
 
 
+FLIGHT_SCHEMA = StructType([
+    StructField("flight_id", LongType()), StructField("DayofMonth", IntegerType()),
+    StructField("DayOfWeek", IntegerType()), StructField("Carrier", StringType()),
+    StructField("OriginAirportID", IntegerType()), StructField("DestAirportID", IntegerType()),
+    StructField("DepDelay", IntegerType()), StructField("ArrDelay", IntegerType())])
+# Columns that must be present in every ingested flight record.
+REQUIRED = ["flight_id", "DayofMonth", "DayOfWeek", "Carrier", "OriginAirportID", "DestAirportID"]
+
+
+def ingest_flights_csv(spark: SparkSession, csv_path: str, table_path: str,
+                       quarantine_path: str) -> DataFrame:
+    """Ingest headered flight CSV files with the declared schema (never inferred).
+
+    Lines that do not parse, or lack a required column, go to the quarantine
+    table with their reasons; accepted rows are written unchanged as a Parquet
+    table, which is returned.
+    """
+    accepted, quarantined = csv_scan_checked(spark, csv_path, FLIGHT_SCHEMA, REQUIRED)
+    accepted.write.mode("errorifexists").parquet(table_path)
+    quarantined.write.mode("errorifexists").parquet(quarantine_path)
+    return spark.read.parquet(table_path)
+
+
 # ---------------------------------------------------------------- profiling
 
 def flight_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
