@@ -351,10 +351,14 @@ LEFT JOIN securities s ON h.ticker = s.ticker
 
 # ---------------------------------------------------------------- positions
 
+def position_is_valid() -> F.Column:
+    """A holding row can update a position: tax id present and shares parse."""
+    return F.col("taxID").isNotNull() & trimmed_matches("shares", SHARES_PATTERN)
+
+
 def valid_positions(h: DataFrame) -> DataFrame:
-    """Holding rows that can update a position: tax id present and shares parse."""
-    return (h.where(F.col("taxID").isNotNull() & trimmed_matches("shares", SHARES_PATTERN))
-             .withColumn("shares", parse_decimal_text("shares")))
+    """Valid holding rows with their share count parsed."""
+    return h.where(position_is_valid()).withColumn("shares", parse_decimal_text("shares"))
 
 
 def positions_table(spark: SparkSession, path: str) -> LatestTable:

@@ -40,3 +40,17 @@ def test_stack_by_name_and_renamed_read(spark, tmp_path):
     r = T.read_renamed(spark, str(tmp_path / "c")).collect()
     assert T.read_renamed(spark, str(tmp_path / "c")).columns == ["id", "pickup", "distance", "fare"]
     assert (r[0].id, r[0].fare) == (5, None)
+
+
+def test_schema_profile_lists_every_column(spark, mid_dir):
+    from fathom.plans.catalog import schema_profile
+    from tests.conftest import duck
+    prof = schema_profile(spark, mid_dir).toPandas()
+    con = duck(mid_dir)
+    for tbl, grp in prof.groupby("tbl"):
+        n = con.sql(f"SELECT count(*) FROM {tbl}").fetchall()[0][0]
+        cols = con.sql(f"SELECT * FROM {tbl} LIMIT 0").columns
+        assert list(grp.sort_values("position").column) == cols
+        assert (grp["rows"] == n).all() and (grp["columns"] == len(cols)).all()
+    inv = prof[(prof.tbl == "investors") & (prof.column == "cAddress")].data_type.iloc[0]
+    assert inv == "struct<streetName:string,cityName:string,zipCode:string>"
