@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fathom.functions.scalars import nan_to_null
+from fathom.session import ensure_context_checkpoint_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -23,6 +24,10 @@ QUARTILES = (0.25, 0.5, 0.75)
 # ranking them. Each range is ranked by one task.
 RANK_RANGES = 256
 
+# Columns with at most this many distinct values get their quantiles from one
+# frequency-weighted percentile aggregate (memory: one entry per distinct value).
+INLINE_DISTINCT_LIMIT = 200_000
+
 
 def to_long(df: DataFrame, cols: Sequence[str], value_type: str = "double",
             keep: Sequence[str] = ()) -> DataFrame:
@@ -41,13 +46,45 @@ def value_counts_long(long: DataFrame) -> DataFrame:
                 .groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def exact_quantiles_long(long: DataFrame, probs: Sequence[float]) -> DataFrame:
+def exact_quantiles_long(long: DataFrame, probs: Sequence[float],
+                         inline_limit: int = INLINE_DISTINCT_LIMIT) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per ``column``.
 
     Returns ``(column, p, quantile)`` rows, one per column and probability.
     Nulls are ignored; a column without values gives no rows.
+
+    Values are first counted per distinct value and that (usually much
+    smaller) table is checkpointed. Columns with at most ``inline_limit``
+    distinct values are finished by ``percentile`` with the counts as
+    frequencies, whose final merge holds one entry per distinct value; wider
+    columns are ranked range by range so that no task holds a whole column.
     """
-    vc = value_counts_long(long)
+    ensure_context_checkpoint_dir(long.sparkSession)
+    vc = value_counts_long(long).checkpoint(eager=True)
+    widths = {r["column"]: r["distinct"] for r in
+              vc.groupBy("column").agg(F.count(F.lit(1)).alias("distinct")).collect()}
+    narrow = [c for c, w in widths.items() if w <= inline_limit]
+    wide = [c for c, w in widths.items() if w > inline_limit]
+    parts = []
+    if narrow:
+        prob_array = F.array(*[F.lit(float(p)) for p in probs])
+        pct = F.percentile("value", prob_array, F.col("cnt"))
+        inline = (vc.where(F.col("column").isin(*narrow)).groupBy("column").agg(pct.alias("_q"))
+                    .select("column", F.posexplode("_q").alias("_i", "quantile"))
+                    .select("column", F.element_at(prob_array, F.col("_i") + 1).alias("p"), "quantile"))
+        parts.append(inline)
+    if wide:
+        parts.append(_ranked_quantiles(vc.where(F.col("column").isin(*wide)), probs))
+    if not parts:
+        return long.sparkSession.createDataFrame([], "column string, p double, quantile double")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _ranked_quantiles(vc: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles from ``(column, value, cnt)`` rows, one value range per task."""
     split_probs = [i / RANK_RANGES for i in range(1, RANK_RANGES)]
     splits = (vc.groupBy("column")
                 .agg(F.array_sort(F.array_distinct(
@@ -105,8 +142,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str],
     """Count, mean, sample standard deviation, min, exact quartiles and max per column.
 
     NaN counts as missing. ``stddev`` is null when a column has fewer than two
-    values. Output has one row per input column, in the order given by
-    ``column``.
+    values. Output has one row per input column that has values.
     """
     long = to_long(df, cols).where(F.col("value").isNotNull())
     moments = long.groupBy("column").agg(
@@ -116,11 +152,9 @@ def describe_numeric(df: DataFrame, cols: Sequence[str],
         F.min("value").alias("min"),
         F.max("value").alias("max"))
     qs = quantile_columns(long, probs, quantile_names)
-    names = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
     out = (moments.join(qs, "column", "left")
                   .withColumn("stddev", F.when(F.col("n") >= 2, F.col("stddev"))))
-    return (out.orderBy(names[F.col("column")])
-               .select("column", "n", "mean", "stddev", "min", *quantile_names, "max"))
+    return out.select("column", "n", "mean", "stddev", "min", *quantile_names, "max")
 
 
 def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:

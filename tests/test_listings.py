@@ -37,3 +37,18 @@ def test_heatmap_plan_prunes_columns(spark, mid_dir):
         or "ReadSchema" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert F is not None
+
+
+def test_ranked_and_inline_quantiles_agree(spark):
+    from fathom.operators.stats import exact_quantiles_long, to_long
+    rows = [(float(v), float(v % 7) if v % 5 else None) for v in range(1, 2001)] + [(1.0, 3.0)] * 500
+    df = spark.createDataFrame(rows, "a double, b double")
+    long = to_long(df, ["a", "b"])
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    inline = {(r.column, r.p): r.quantile for r in exact_quantiles_long(long, probs).collect()}
+    ranked = {(r.column, r.p): r.quantile for r in exact_quantiles_long(long, probs, inline_limit=0).collect()}
+    assert inline.keys() == ranked.keys() and len(inline) == 10
+    import numpy as np
+    for (c, p), v in inline.items():
+        vals = np.array([r[0 if c == "a" else 1] for r in rows if r[0 if c == "a" else 1] is not None])
+        assert abs(v - np.quantile(vals, p)) < 1e-9 and abs(ranked[(c, p)] - v) < 1e-9
