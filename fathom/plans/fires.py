@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.functions.scalars import equal_width_bin, is_present, nan_to_null, right_closed_bins
+from fathom.operators.clean import filter_bounds
 from fathom.operators.ordering import row_index
 from fathom.operators.stats import exact_quantiles_long, to_long
 from fathom.sources.tables import read_table
@@ -43,10 +44,14 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cleaning steps
 
+# Plausible ranges of a reading: strict lower and upper bounds.
+OUTLIER_LOWER = {"FFMC": 40}
+OUTLIER_UPPER = {"ISI": 30, "rain": 3}
+
+
 def filter_outliers(df: DataFrame) -> DataFrame:
     """Keep readings with FFMC > 40, ISI < 30 and rain < 3 (strict; missing fails)."""
-    keep = ((nan_to_null("FFMC") > 40) & (nan_to_null("ISI") < 30) & (nan_to_null("rain") < 3))
-    return df.where(F.coalesce(keep, F.lit(False)))
+    return filter_bounds(df, OUTLIER_LOWER, OUTLIER_UPPER)
 
 
 def wind_categories(df: DataFrame) -> DataFrame:
