@@ -27,8 +27,9 @@ _FITS: dict[tuple[str, str], KMeansModel] = {}
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer (re-sent rows are exact copies)."""
-    return read_table(spark, data_dir, "customer_profiles").dropDuplicates(["CustomerID"])
+    """One row per customer: re-sent rows are exact copies, so ``distinct`` (a
+    map-side combined hash aggregate) collapses them."""
+    return read_table(spark, data_dir, "customer_profiles").distinct()
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def segment_model(spark: SparkSession, data_dir: str) -> KMeansModel:
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _FITS:
         rows = model_rows(spark, data_dir).select("features").persist(StorageLevel.MEMORY_AND_DISK)
-        _FITS[key] = KMeans(k=SEGMENTS, seed=0, maxIter=300, tol=1e-9,
+        _FITS[key] = KMeans(k=SEGMENTS, seed=0, maxIter=200, tol=1e-7,
                             featuresCol="features", predictionCol="cluster").fit(rows)
         rows.unpersist()
     return _FITS[key]
@@ -59,13 +60,16 @@ def cluster_centers(model: KMeansModel) -> list[tuple[int, str, float]]:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment sizes and centres (the mean of each segment's members) per cluster."""
+    """Segment sizes and centres (the mean of each segment's members) per cluster.
+
+    The five result rows are sorted in one partition, which needs no range shuffle.
+    """
     df = labelled(spark, data_dir)
     return (df.groupBy("cluster")
               .agg(F.count(F.lit(1)).alias("customers"),
                    *[F.avg(c).alias(c) for c in PROFILE])
               .select(F.col("cluster").cast("int"), "customers", *PROFILE)
-              .orderBy("cluster"))
+              .coalesce(1).orderBy("cluster"))
 
 
 def customer_segment_members(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

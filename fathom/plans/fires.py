@@ -164,11 +164,14 @@ def fire_scatter_matrix(spark: SparkSession, data_dir: str, bins: int = CHART_BI
     """Joint cell counts for every pair of measures, each binned over its own range."""
     df = readings(spark, data_dir).select(*MEASURES)
     ranges = _column_ranges(df, MEASURES)
+    # Bin every column once, then pair the bins: each bin expression is
+    # evaluated once per row rather than once per pair.
+    binned = df.select(*[_bin(c, ranges, bins).alias(f"_b_{c}") for c in MEASURES])
     pairs = [(a, b) for i, a in enumerate(MEASURES) for b in MEASURES[i + 1:]]
     cells = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                               _bin(a, ranges, bins).alias("bin_a"), _bin(b, ranges, bins).alias("bin_b"))
+                               F.col(f"_b_{a}").alias("bin_a"), F.col(f"_b_{b}").alias("bin_b"))
                       for a, b in pairs])
-    return (df.select(F.explode(cells).alias("c")).select("c.*")
+    return (binned.select(F.explode(cells).alias("c")).select("c.*")
               .where(F.col("bin_a").isNotNull() & F.col("bin_b").isNotNull())
               .groupBy("col_a", "col_b", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("readings")))
 
@@ -200,10 +203,11 @@ def fire_cluster_scatter(spark: SparkSession, data_dir: str, bins: int = CHART_B
     """Per cluster: area against six measures and FFMC against six, as binned cell counts."""
     df = readings(spark, data_dir).select("Assignments", *MEASURES)
     ranges = _column_ranges(df, MEASURES)
+    binned = df.select("Assignments", *[_bin(c, ranges, bins).alias(f"_b_{c}") for c in MEASURES])
     cells = F.array(*[F.struct(F.lit(t).alias("target"), F.lit(v).alias("variable"),
-                               _bin(v, ranges, bins).alias("x_bin"), _bin(t, ranges, bins).alias("y_bin"))
+                               F.col(f"_b_{v}").alias("x_bin"), F.col(f"_b_{t}").alias("y_bin"))
                       for t, v in CLUSTER_PLOTS])
-    return (df.select(F.col("Assignments").alias("cluster"), F.explode(cells).alias("c"))
+    return (binned.select(F.col("Assignments").alias("cluster"), F.explode(cells).alias("c"))
               .select("c.target", "c.variable", "cluster", "c.x_bin", "c.y_bin")
               .where(F.col("x_bin").isNotNull() & F.col("y_bin").isNotNull())
               .groupBy("target", "variable", "cluster", "x_bin", "y_bin")

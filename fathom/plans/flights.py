@@ -41,8 +41,14 @@ def flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_per_flight(df: DataFrame) -> DataFrame:
-    """Collapse re-sent flights: one row per ``flight_id``."""
-    return df.dropDuplicates(["flight_id"])
+    """Collapse re-sent flights: one row per ``flight_id``.
+
+    Rows sharing a ``flight_id`` are exact copies, so a plain ``distinct`` of
+    the selected columns gives one row per flight. It runs as a hash
+    aggregate that drops copies map-side before the shuffle, where keeping
+    the first row per id would need a sort-based aggregate.
+    """
+    return df.distinct()
 
 
 def with_split(df: DataFrame, key: str = "flight_id") -> DataFrame:

@@ -146,13 +146,20 @@ def _word_rows(df: DataFrame) -> DataFrame:
     return words(df).select("id", F.explode("words").alias("term"))
 
 
-def vocabulary(df: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
-    """The ``size`` most frequent terms: term_index, term, occurrences, documents.
+def term_doc_counts(df: DataFrame) -> DataFrame:
+    """``(term, id, n)``: occurrences of each term in each review.
 
-    Counting per (term, review) first spreads a frequent term over many
-    tasks; the top-k is computed per partition before the final merge.
+    Both the vocabulary and the per-review counts start from this one
+    aggregation, so within a query Spark tokenises the text once and reuses
+    the shuffle; counting per (term, review) also spreads frequent terms
+    over many tasks.
     """
-    per_doc = _word_rows(df).groupBy("term", "id").agg(F.count(F.lit(1)).alias("n"))
+    return _word_rows(df).groupBy("term", "id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def vocabulary_of(per_doc: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
+    """The ``size`` most frequent terms of ``(term, id, n)`` rows, ranked by
+    occurrences descending, then term; the top-k is merged from per-task tops."""
     per_term = per_doc.groupBy("term").agg(F.sum("n").alias("occurrences"),
                                            F.count(F.lit(1)).alias("documents"))
     top = per_term.orderBy(F.col("occurrences").desc(), F.col("term").asc()).limit(size)
@@ -162,22 +169,29 @@ def vocabulary(df: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
                       "term", "occurrences", "documents")
 
 
+def vocabulary(df: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
+    """The ``size`` most frequent cleaned terms: term_index, term, occurrences, documents."""
+    return vocabulary_of(term_doc_counts(df), size)
+
+
 def review_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked 1000-term review vocabulary with corpus and document counts."""
     return vocabulary(reviews(spark, data_dir))
 
 
-def term_counts(df: DataFrame, vocab: DataFrame) -> DataFrame:
-    """``(id, term, term_index, count)`` for vocabulary terms present in each review."""
-    return (_word_rows(df)
-            .join(F.broadcast(vocab.select("term", "term_index")), "term")
-            .groupBy("id", "term", "term_index").agg(F.count(F.lit(1)).alias("count")))
+def term_counts_of(per_doc: DataFrame, vocab: DataFrame) -> DataFrame:
+    """``(id, term, term_index, count)`` for vocabulary terms present in each review.
+
+    The vocabulary has at most ``VOCAB_SIZE`` rows, so it is broadcast.
+    """
+    return (per_doc.join(F.broadcast(vocab.select("term", "term_index", "documents")), "term")
+                   .select("id", "term", "term_index", F.col("n").alias("count"), "documents"))
 
 
 def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per review, the count of each vocabulary term it contains."""
-    df = reviews(spark, data_dir)
-    return term_counts(df, vocabulary(df))
+    per_doc = term_doc_counts(reviews(spark, data_dir))
+    return term_counts_of(per_doc, vocabulary_of(per_doc)).drop("documents")
 
 
 def review_hashed_terms(spark: SparkSession, data_dir: str, buckets: int = HASH_BUCKETS) -> DataFrame:
@@ -190,13 +204,12 @@ def review_hashed_terms(spark: SparkSession, data_dir: str, buckets: int = HASH_
 def review_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary term counts weighted by ln((N + 1) / (df + 1)), N counting every review."""
     df = reviews(spark, data_dir)
-    vocab = vocabulary(df)
     n_docs = df.count()
-    counts = term_counts(df, vocab)
-    return (counts.join(F.broadcast(vocab.select("term", "documents")), "term")
-                  .select("id", "term", "term_index", "count",
-                          (F.col("count") * F.log((F.lit(n_docs) + 1) / (F.col("documents") + 1)))
-                          .alias("weight")))
+    per_doc = term_doc_counts(df)
+    counts = term_counts_of(per_doc, vocabulary_of(per_doc))
+    return counts.select("id", "term", "term_index", "count",
+                         (F.col("count") * F.log((F.lit(n_docs) + 1) / (F.col("documents") + 1)))
+                         .alias("weight"))
 
 
 # Cleaned words in DuckDB: the same split, character deletion, length and stop-word rules.
