@@ -162,6 +162,30 @@ def flight_delay_quantiles_approx(spark: SparkSession, data_dir: str,
                       F.col("q")[2].cast("int").alias("p99")))
 
 
+def flight_route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin-destination route: flights, mean delays and late share.
+
+    Routes out of the hot airport are many separate groups, and each group is
+    combined map-side, so the skew does not reach a single task.
+    """
+    df = one_per_flight(flights(spark, data_dir).select(
+        "flight_id", "OriginAirportID", "DestAirportID", "DepDelay", "ArrDelay"))
+    return (df.groupBy("OriginAirportID", "DestAirportID")
+              .agg(F.count(F.lit(1)).alias("flights"),
+                   F.avg("DepDelay").alias("mean_dep_delay"),
+                   F.avg("ArrDelay").alias("mean_arr_delay"),
+                   F.avg(threshold_label("ArrDelay", LATE_MINUTES)).alias("late_share")))
+
+
+FLIGHT_ROUTE_DELAYS_SQL = """
+WITH f AS (SELECT DISTINCT flight_id, OriginAirportID, DestAirportID, DepDelay, ArrDelay FROM flights)
+SELECT OriginAirportID, DestAirportID, count(*) AS flights, avg(DepDelay) AS mean_dep_delay,
+       avg(ArrDelay) AS mean_arr_delay,
+       avg(CASE WHEN ArrDelay > 15 THEN 1.0 WHEN ArrDelay IS NOT NULL THEN 0.0 END) AS late_share
+FROM f GROUP BY 1, 2
+"""
+
+
 def flight_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw carrier codes with their cleaned form and row counts."""
     df = flights(spark, data_dir).select("Carrier")

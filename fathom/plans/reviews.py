@@ -125,6 +125,27 @@ SELECT airline, NULL, count(*), count(rating), avg(rating) FROM p GROUP BY airli
 """
 
 
+def review_recommendation_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airline and cabin: reviews, answered recommendation questions and the
+    share answered 'yes' (case and surrounding spaces ignored)."""
+    answer = F.lower(F.trim("recommended"))
+    df = reviews(spark, data_dir).select("airline", "cabin", answer.alias("answer"))
+    answered = F.col("answer").isin("yes", "no")
+    return (df.groupBy("airline", "cabin")
+              .agg(F.count(F.lit(1)).alias("reviews"), F.count_if(answered).alias("answered"),
+                   F.try_divide(F.count_if(F.col("answer") == "yes").cast("double"),
+                                F.count_if(answered)).alias("recommend_share")))
+
+
+REVIEW_RECOMMENDATION_SHARE_SQL = """
+SELECT airline, cabin, count(*) AS reviews,
+       count(*) FILTER (WHERE lower(trim(recommended)) IN ('yes', 'no')) AS answered,
+       CAST(count(*) FILTER (WHERE lower(trim(recommended)) = 'yes') AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE lower(trim(recommended)) IN ('yes', 'no')), 0) AS recommend_share
+FROM airline_reviews GROUP BY airline, cabin
+"""
+
+
 # ---------------------------------------------------------------- tokens and vocabulary
 
 def words(df: DataFrame, stopwords=STOP_WORDS) -> DataFrame:

@@ -102,3 +102,8 @@ def test_prediction_grid_counts_all_test_flights(spark, small_dir):
     n = FL.model_rows(spark, small_dir).where("side = 'test'").count()
     assert g.agg(F.sum("flights")).first()[0] == n
     assert g.where((F.col("label_bin") < 0) | (F.col("label_bin") > 19)).count() == 0
+
+
+def test_route_delays_match_sql(spark, mid_dir, odd_dir):
+    for d in (mid_dir, odd_dir):
+        assert_same_rows(FL.flight_route_delays(spark, d), FL.FLIGHT_ROUTE_DELAYS_SQL, d)

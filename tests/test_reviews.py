@@ -62,3 +62,8 @@ def test_topics_and_mixtures(spark, small_dir):
     report = R.review_topic_report(spark, small_dir).toPandas()
     assert report.is_top.sum() <= 2
     assert (report[report.is_top].topic_12 >= 0.25).all()
+
+
+def test_recommendation_share_matches_sql(spark, mid_dir, odd_dir):
+    for d in (mid_dir, odd_dir):
+        assert_same_rows(R.review_recommendation_share(spark, d), R.REVIEW_RECOMMENDATION_SHARE_SQL, d)
