@@ -166,14 +166,18 @@ def fire_scatter_matrix(spark: SparkSession, data_dir: str, bins: int = CHART_BI
     ranges = _column_ranges(df, MEASURES)
     # Bin every column once, then pair the bins: each bin expression is
     # evaluated once per row rather than once per pair.
-    binned = df.select(*[_bin(c, ranges, bins).alias(f"_b_{c}") for c in MEASURES])
+    # Readings sharing all nine bins are counted together first, so the pair
+    # fan-out below runs once per occupied bin tuple instead of once per row.
+    bin_cols = [f"_b_{c}" for c in MEASURES]
+    binned = (df.select(*[_bin(c, ranges, bins).alias(f"_b_{c}") for c in MEASURES])
+                .groupBy(*bin_cols).agg(F.count(F.lit(1)).alias("_n")))
     pairs = [(a, b) for i, a in enumerate(MEASURES) for b in MEASURES[i + 1:]]
     cells = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                F.col(f"_b_{a}").alias("bin_a"), F.col(f"_b_{b}").alias("bin_b"))
                       for a, b in pairs])
-    return (binned.select(F.explode(cells).alias("c")).select("c.*")
+    return (binned.select("_n", F.explode(cells).alias("c")).select("c.*", "_n")
               .where(F.col("bin_a").isNotNull() & F.col("bin_b").isNotNull())
-              .groupBy("col_a", "col_b", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("readings")))
+              .groupBy("col_a", "col_b", "bin_a", "bin_b").agg(F.sum("_n").alias("readings")))
 
 
 def _scatter_sql(pairs, bins, group_expr=None) -> str:
@@ -203,15 +207,18 @@ def fire_cluster_scatter(spark: SparkSession, data_dir: str, bins: int = CHART_B
     """Per cluster: area against six measures and FFMC against six, as binned cell counts."""
     df = readings(spark, data_dir).select("Assignments", *MEASURES)
     ranges = _column_ranges(df, MEASURES)
-    binned = df.select("Assignments", *[_bin(c, ranges, bins).alias(f"_b_{c}") for c in MEASURES])
+    used = sorted({c for plot in CLUSTER_PLOTS for c in plot})
+    bin_cols = [f"_b_{c}" for c in used]
+    binned = (df.select("Assignments", *[_bin(c, ranges, bins).alias(f"_b_{c}") for c in used])
+                .groupBy("Assignments", *bin_cols).agg(F.count(F.lit(1)).alias("_n")))
     cells = F.array(*[F.struct(F.lit(t).alias("target"), F.lit(v).alias("variable"),
                                F.col(f"_b_{v}").alias("x_bin"), F.col(f"_b_{t}").alias("y_bin"))
                       for t, v in CLUSTER_PLOTS])
-    return (binned.select(F.col("Assignments").alias("cluster"), F.explode(cells).alias("c"))
-              .select("c.target", "c.variable", "cluster", "c.x_bin", "c.y_bin")
+    return (binned.select(F.col("Assignments").alias("cluster"), "_n", F.explode(cells).alias("c"))
+              .select("c.target", "c.variable", "cluster", "c.x_bin", "c.y_bin", "_n")
               .where(F.col("x_bin").isNotNull() & F.col("y_bin").isNotNull())
               .groupBy("target", "variable", "cluster", "x_bin", "y_bin")
-              .agg(F.count(F.lit(1)).alias("readings")))
+              .agg(F.sum("_n").alias("readings")))
 
 
 FIRE_CLUSTER_SCATTER_SQL = _scatter_sql(CLUSTER_PLOTS, CHART_BINS, group_expr="Assignments")
@@ -275,16 +282,19 @@ def fire_kernel_density(spark: SparkSession, data_dir: str, points: int = DENSIT
         grids.append((c, float(lo), float(hi), h, n))
     if not grids:
         return spark.createDataFrame([], "column string, j int, x double, density double")
-    items = []
-    for c, lo, hi, h, n in grids:
-        items.append(F.struct(F.lit(c).alias("column"), nan_to_null(c).alias("v"),
-                              F.lit(h).alias("h"), F.lit(float(n)).alias("n"), F.lit(lo).alias("lo"),
-                              F.lit((hi - lo) / (points - 1)).alias("dx")))
-    per_col = df.select(F.explode(F.array(*items)).alias("c")).select("c.*").where(F.col("v").isNotNull())
+    # Each distinct value adds its kernel once, weighted by how often it occurs,
+    # so the grid fan-out scales with distinct values rather than rows.
+    values = (to_long(df, [c for c, *_ in grids]).where(F.col("value").isNotNull())
+              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("w")))
+    params = spark.createDataFrame(
+        [(c, h, float(n), lo, (hi - lo) / (points - 1)) for c, lo, hi, h, n in grids],
+        "column string, h double, n double, lo double, dx double")
+    # One row per measure: a fixed, small broadcast.
+    per_col = values.join(F.broadcast(params), "column")
     fanned = per_col.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     g = F.col("lo") + F.col("j") * F.col("dx")
-    z = (g - F.col("v")) / F.col("h")
-    kernel = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
+    z = (g - F.col("value")) / F.col("h")
+    kernel = F.col("w") * F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
     return (fanned.groupBy("column", "j", "n", "h", "lo", "dx")
                   .agg(F.sum(kernel).alias("_k"))
                   .select("column", F.col("j").cast("int").alias("j"),

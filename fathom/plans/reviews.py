@@ -87,12 +87,12 @@ def review_search(spark: SparkSession, data_dir: str, airline: str = SEARCH_DEFA
     The values are bound as named SQL parameters, never pasted into the
     query text, and ``contains`` treats ``%`` and ``_`` as plain characters.
     """
-    prepare(reviews(spark, data_dir)).createOrReplaceTempView("fathom_prepared_reviews")
     return spark.sql(
-        """SELECT id, review_date, rating FROM fathom_prepared_reviews
+        """SELECT id, review_date, rating FROM {prepared}
            WHERE airline = :airline AND contains(review_text, :phrase)
              AND review_date >= CAST(:since AS DATE)""",
-        args={"airline": airline, "phrase": phrase, "since": since})
+        args={"airline": airline, "phrase": phrase, "since": since},
+        prepared=prepare(reviews(spark, data_dir)))
 
 
 REVIEW_SEARCH_SQL = f"""
@@ -209,9 +209,16 @@ def term_counts_of(per_doc: DataFrame, vocab: DataFrame) -> DataFrame:
                    .select("id", "term", "term_index", F.col("n").alias("count"), "documents"))
 
 
+def saved_term_doc_counts(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``term_doc_counts`` written once to the shared checkpoint folder, so the
+    vocabulary and the per-review counts read it instead of tokenising twice."""
+    ensure_context_checkpoint_dir(spark)
+    return term_doc_counts(df).checkpoint(eager=True)
+
+
 def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per review, the count of each vocabulary term it contains."""
-    per_doc = term_doc_counts(reviews(spark, data_dir))
+    per_doc = saved_term_doc_counts(spark, reviews(spark, data_dir))
     return term_counts_of(per_doc, vocabulary_of(per_doc)).drop("documents")
 
 
@@ -226,7 +233,7 @@ def review_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary term counts weighted by ln((N + 1) / (df + 1)), N counting every review."""
     df = reviews(spark, data_dir)
     n_docs = df.count()
-    per_doc = term_doc_counts(df)
+    per_doc = saved_term_doc_counts(spark, df)
     counts = term_counts_of(per_doc, vocabulary_of(per_doc))
     return counts.select("id", "term", "term_index", "count",
                          (F.col("count") * F.log((F.lit(n_docs) + 1) / (F.col("documents") + 1)))
