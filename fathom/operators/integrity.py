@@ -17,8 +17,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fathom.functions.scalars import col_of
+from fathom.session import ensure_context_checkpoint_dir
+from fathom.sources.files import typed_table_append
 
 
 def too_long(c: str | Column, limit: int) -> Column:
@@ -130,14 +133,17 @@ def check_lengths(df: DataFrame, key: str, limits: Sequence[tuple[str, Column, i
 
 
 def validated_load(decisions: DataFrame, target: str, quarantine: str,
-                   target_columns: Sequence[str], mode: str = "append") -> None:
-    """Write accepted rows (typed) to ``target`` and rejected rows with reasons to
-    ``quarantine``. ``decisions`` must carry a ``reasons`` array column.
+                   target_schema: StructType, mode: str = "append") -> DataFrame:
+    """Append accepted rows to the typed table ``target`` and rejected rows with
+    their reasons to ``quarantine``; return the decisions with ``accepted``.
 
-    The decisions are checkpointed once so both writes read the same rows.
+    ``decisions`` must carry a ``reasons`` array column and the target's columns
+    (by name). The decisions are checkpointed once, so both writes and the
+    returned table see the same rows even if an executor is lost meanwhile.
     """
-    decided = decisions.checkpoint(eager=True)
-    (decided.where(F.size("reasons") == 0).select(*target_columns)
-            .write.mode(mode).parquet(target))
-    (decided.where(F.size("reasons") > 0)
-            .write.mode(mode).parquet(quarantine))
+    ensure_context_checkpoint_dir(decisions.sparkSession)
+    decided = decisions.withColumn("accepted", F.size("reasons") == 0).checkpoint(eager=True)
+    typed_table_append(decided.where("accepted").select(*[f.name for f in target_schema.fields]),
+                       target, target_schema, mode)
+    decided.where(~F.col("accepted")).write.mode(mode).parquet(quarantine)
+    return decided

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (DecimalType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from fathom.functions.scalars import (SHARES_PATTERN, WHOLE_NUMBER_PATTERN, parse_decimal_text,
                                       trimmed_matches)
@@ -19,7 +21,7 @@ from fathom.operators.integrity import (any_of, check_domain, check_foreign_key,
                                         flag_known, flag_repeated, outside_domain,
                                         reasons_column, too_long, validated_load)
 from fathom.operators.upsert import LatestTable, latest_by_key
-from fathom.session import ensure_context_checkpoint_dir, scratch_path
+from fathom.session import scratch_path
 from fathom.sources.tables import read_table
 
 # Declared limits, in characters, of the investor record's text fields.
@@ -32,6 +34,11 @@ INVESTOR_LIMITS = [
     ("indvName.indvLastName", "indvName.indvLastName", 20),
     ("bizCompanyName", "bizCompanyName", 40),
 ]
+# Typed holdings table: share counts stored as numbers.
+HOLDING_TABLE = StructType([
+    StructField("taxID", StringType()), StructField("ticker", StringType()),
+    StructField("kind", StringType()), StructField("shares_num", DecimalType(38, 10)),
+    StructField("recorded_at", TimestampNTZType())])
 CLIENT_TYPES = ["I", "B"]
 GENDERS = ["M", "F", "O"]
 RATINGS = ["A", "B", "C", "D", "F"]
@@ -71,14 +78,10 @@ def investor_decisions(df: DataFrame) -> DataFrame:
 def investors_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an investor batch into an empty typed table; reject rule-breaking rows with reasons."""
     raw = investors(spark, data_dir)
-    ensure_context_checkpoint_dir(spark)
     base = scratch_path(spark, "investors-load")
-    validated_load(investor_decisions(raw), f"{base}/investors", f"{base}/quarantine", raw.columns)
-    accepted = spark.read.parquet(f"{base}/investors").select(
-        "taxID", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias("reasons"))
-    rejected = spark.read.parquet(f"{base}/quarantine").select(
-        "taxID", F.lit(False).alias("accepted"), "reasons")
-    return accepted.unionByName(rejected)
+    decided = validated_load(investor_decisions(raw), f"{base}/investors", f"{base}/quarantine",
+                             raw.schema)
+    return decided.select("taxID", "accepted", "reasons")
 
 
 INVESTORS_VALIDATED_LOAD_SQL = """
@@ -126,15 +129,10 @@ def security_decisions(df: DataFrame) -> DataFrame:
 def securities_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load securities into a typed table, rejecting key, uniqueness, domain and length breaks."""
     raw = securities(spark, data_dir)
-    ensure_context_checkpoint_dir(spark)
     base = scratch_path(spark, "securities-load")
-    validated_load(security_decisions(raw), f"{base}/securities", f"{base}/quarantine", raw.columns)
-    accepted = spark.read.parquet(f"{base}/securities").select(
-        "ticker", "kind", F.lit(True).alias("accepted"),
-        F.array().cast("array<string>").alias("reasons"))
-    rejected = spark.read.parquet(f"{base}/quarantine").select(
-        "ticker", "kind", F.lit(False).alias("accepted"), "reasons")
-    return accepted.unionByName(rejected)
+    decided = validated_load(security_decisions(raw), f"{base}/securities", f"{base}/quarantine",
+                             raw.schema)
+    return decided.select("ticker", "kind", "accepted", "reasons")
 
 
 SECURITIES_VALIDATED_LOAD_SQL = """
@@ -179,16 +177,10 @@ def holdings_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate holding snapshots against investors and securities; parse share counts."""
     raw = holdings(spark, data_dir)
     decisions = holding_decisions(raw, investors(spark, data_dir), securities(spark, data_dir))
-    ensure_context_checkpoint_dir(spark)
     base = scratch_path(spark, "holdings-load")
-    validated_load(decisions, f"{base}/holdings", f"{base}/quarantine",
-                   ["taxID", "ticker", "kind", "shares_num", "recorded_at", "shares"])
-    cols = ["taxID", "ticker", "recorded_at", "shares", "shares_num"]
-    accepted = spark.read.parquet(f"{base}/holdings").select(
-        *cols, F.lit(True).alias("accepted"), F.array().cast("array<string>").alias("reasons"))
-    rejected = spark.read.parquet(f"{base}/quarantine").select(
-        *cols, F.lit(False).alias("accepted"), "reasons")
-    return accepted.unionByName(rejected)
+    decided = validated_load(decisions, f"{base}/holdings", f"{base}/quarantine", HOLDING_TABLE)
+    return decided.select("taxID", "ticker", "recorded_at", "shares", "shares_num", "accepted",
+                          "reasons")
 
 
 HOLDINGS_VALIDATED_LOAD_SQL = r"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fathom.operators.metrics import within_cluster_sse
 from fathom.operators.stats import describe_numeric, to_long
+from fathom.session import ensure_context_checkpoint_dir, scratch_path
 from fathom.sources.tables import read_table
 
 PROFILE = ["Age", "MaritalStatus", "IncomeRange", "Gender", "TotalChildren", "ChildrenAtHome",
@@ -59,11 +60,18 @@ def cluster_centers(model: KMeansModel) -> list[tuple[int, str, float]]:
     return [(i, f, float(v)) for i, c in enumerate(model.clusterCenters()) for f, v in zip(PROFILE, c)]
 
 
+def save_centres(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the segmentation's centres as (cluster, feature, value) rows."""
+    rows = cluster_centers(segment_model(spark, data_dir))
+    spark.createDataFrame(rows, "cluster int, feature string, value double").write.parquet(path)
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment sizes and centres (the mean of each segment's members) per cluster.
 
     The five result rows are sorted in one partition, which needs no range shuffle.
     """
+    save_centres(spark, data_dir, scratch_path(spark, "segment-centres"))
     df = labelled(spark, data_dir)
     return (df.groupBy("cluster")
               .agg(F.count(F.lit(1)).alias("customers"),
@@ -86,8 +94,9 @@ def customer_segment_members(spark: SparkSession, data_dir: str, n: int = 10) ->
 
 def customer_segment_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-cluster sum of squared distances to the member mean, per cluster and in total."""
+    ensure_context_checkpoint_dir(spark)
     per = within_cluster_sse(labelled(spark, data_dir), PROFILE, "cluster").select(
-        F.col("cluster").cast("int"), "members", "sse").persist(StorageLevel.MEMORY_AND_DISK)
+        F.col("cluster").cast("int"), "members", "sse").checkpoint(eager=True)
     total = per.agg(F.lit(None).cast("int").alias("cluster"), F.sum("members").alias("members"),
                     F.sum("sse").alias("sse"))
     return per.unionByName(total)

@@ -25,6 +25,7 @@ from fathom.functions.scalars import clean_code, equal_width_bin, md5_bucket, th
 from fathom.operators import metrics
 from fathom.operators.stats import describe_numeric, distinct_counts
 from fathom.operators.tuning import cv_search, grid, holdout_search
+from fathom.session import ensure_context_checkpoint_dir
 from fathom.sources.files import csv_scan_checked
 from fathom.sources.tables import read_table
 
@@ -37,7 +38,8 @@ FIT_PERCENT = 80
 
 
 def flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flights")
+    """The flights table, read with its declared schema."""
+    return read_table(spark, data_dir, "flights", FLIGHT_SCHEMA)
 
 
 def one_per_flight(df: DataFrame) -> DataFrame:
@@ -388,6 +390,12 @@ def regression_holdout_search(spark: SparkSession, data_dir: str):
                           REGRESSION_TUNING_SCHEMA, "validation_rmse", refit_rows=train)
 
 
+def test_rmse_of(spark: SparkSession, data_dir: str, model) -> float:
+    """Test-set RMSE of a fitted regression model."""
+    rows = model_rows(spark, data_dir)
+    return metrics.regression_rmse(model.transform(rows.where(F.col("side") == "test")))
+
+
 def flight_delay_regression_holdout_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge penalty and iteration cap chosen by one hold-out split of the training rows."""
     return regression_holdout_search(spark, data_dir).table
@@ -409,7 +417,8 @@ def flight_delay_regression_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_prediction_grid(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Counts of test flights per (label bin, prediction bin) over the joint value range."""
-    scored = flight_delay_regression(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_context_checkpoint_dir(spark)
+    scored = flight_delay_regression(spark, data_dir).checkpoint(eager=True)
     lo, hi = scored.agg(F.least(F.min("label"), F.min("prediction")),
                         F.greatest(F.max("label"), F.max("prediction"))).first()
     if lo is None:
@@ -460,7 +469,8 @@ def flight_late_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression for late flights: confusion counts, precision, recall, ROC areas."""
     rows = classifier_rows(spark, data_dir)
     model = _logistic(0.01, 5).fit(rows.where(F.col("side") == "train"))
-    scored = model.transform(rows.where(F.col("side") == "test")).persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_context_checkpoint_dir(spark)
+    scored = model.transform(rows.where(F.col("side") == "test")).checkpoint(eager=True)
     return _confusion_rows(scored)
 
 
@@ -475,6 +485,20 @@ def threshold_search(spark: SparkSession, data_dir: str):
         "validation_auc", refit_rows=train)
 
 
+def classifier_test_report(spark: SparkSession, data_dir: str, model) -> dict:
+    """Test precision, recall, ROC area on probabilities and weighted F1 of a fitted classifier."""
+    rows = classifier_rows(spark, data_dir)
+    scored = model.transform(rows.where(F.col("side") == "test")).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = metrics.confusion_counts(scored).first().asDict()
+    report = {"precision": counts["precision"], "recall": counts["recall"],
+              "weighted_f1": metrics.weighted_f1(scored)}
+    if "probability" in scored.columns:
+        report["roc_area"] = metrics.area_under_roc(
+            scored.withColumn("score", metrics.positive_score()), "label", "score")
+    scored.unpersist()
+    return report
+
+
 def flight_late_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression tuned over penalty, threshold and iterations by hold-out ROC area."""
     return threshold_search(spark, data_dir).table
@@ -515,7 +539,8 @@ def flight_late_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three tuned logistic models scored on one test set."""
     rows = classifier_rows(spark, data_dir)
-    test = rows.where(F.col("side") == "test").persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_context_checkpoint_dir(spark)
+    test = rows.where(F.col("side") == "test").checkpoint(eager=True)
     models = [("holdout_threshold", threshold_search(spark, data_dir).best_model),
               ("holdout_elastic", elastic_search(spark, data_dir).best_model),
               ("cv_elastic", logistic_cv_search(spark, data_dir).best_model)]

@@ -20,9 +20,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of the data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
+    """Read one table of the data folder, with a declared schema when one is given
+    (columns are then matched by name and no schema is inferred from footers)."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
