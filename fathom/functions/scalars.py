@@ -148,3 +148,15 @@ def parse_decimal_text(c: str | Column, pattern: str = SHARES_PATTERN,
 def safe_divide(a: str | Column, b: str | Column) -> Column:
     """``a / b`` that gives null, not an error, on a zero divisor."""
     return F.try_divide(col_of(a), col_of(b))
+
+
+def vector_element(c: str | Column, i: int) -> Column:
+    """The 0-based slot ``i`` of an ML vector column, as a double."""
+    from pyspark.ml.functions import vector_to_array
+    return vector_to_array(col_of(c)).getItem(i)
+
+
+def indices_to_terms(indices: str | Column, vocab: list[str]) -> Column:
+    """Look up each vocabulary index of an array, in order (null when out of range)."""
+    terms = F.array(*[F.lit(t) for t in vocab])
+    return F.transform(col_of(indices), lambda i: F.get(terms, i))

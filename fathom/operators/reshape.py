@@ -61,3 +61,12 @@ def side_by_side(df: DataFrame, ids: Sequence[str], key_name: str,
              for k in keys]
     return (df.select(*ids, F.explode(F.array(*items)).alias("_s"))
               .select(*ids, "_s.*"))
+
+
+def concat_rows(*frames: DataFrame) -> DataFrame:
+    """Stack tables by column name, keeping repeats; a column missing from a
+    table is null for its rows."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -214,3 +214,48 @@ def _all_not_null(keys: Sequence[str]) -> Column:
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     return cond
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row with the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """The distinct values of ``col`` (null included if present)."""
+    return df.select(col).distinct()
+
+
+def value_shares(df: DataFrame, col: str, decimals: int = 1) -> DataFrame:
+    """Frequency of each non-null value with its percentage of all non-null
+    values (rounded half away from zero) and a rank, largest first."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
+    # Both windows run over the aggregated values, one row per distinct value.
+    total = F.sum("count").over(Window.partitionBy())
+    ranked = Window.orderBy(F.col("count").desc(), F.col(col).asc())
+    return counts.select(col, "count",
+                         F.round(F.col("count") * 100.0 / total, decimals).alias("pct"),
+                         F.row_number().over(ranked).alias("rank"))
+
+
+def bounding_box(df: DataFrame, lon: str, lat: str, group: str | None = None) -> DataFrame:
+    """Minimum and maximum of both coordinates, overall or per group."""
+    aggs = [F.count(F.lit(1)).alias("rows"),
+            F.min(lon).alias("min_lon"), F.max(lon).alias("max_lon"),
+            F.min(lat).alias("min_lat"), F.max(lat).alias("max_lat")]
+    return df.groupBy(group).agg(*aggs) if group else df.agg(*aggs)
+
+
+def parse_and_total(df: DataFrame, col: str) -> DataFrame:
+    """Count, sum and mean of the values of a text column that are whole numbers
+    (optional sign, digits, surrounding white space allowed), and the number of
+    non-null values rejected."""
+    from fathom.functions.scalars import WHOLE_NUMBER_PATTERN, parse_decimal_text, trimmed_matches
+    ok = trimmed_matches(col, WHOLE_NUMBER_PATTERN)
+    value = parse_decimal_text(col, WHOLE_NUMBER_PATTERN, "decimal(38,0)")
+    agg = df.agg(F.count_if(ok).alias("accepted"),
+                 F.sum(value).cast("decimal(38,0)").alias("total"),
+                 F.count_if(F.col(col).isNotNull() & ~ok).alias("rejected"))
+    return agg.select("accepted", "total",
+                      F.try_divide(F.col("total").cast("double"), F.col("accepted")).alias("mean"),
+                      "rejected")

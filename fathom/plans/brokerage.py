@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DecimalType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from fathom.functions.scalars import (SHARES_PATTERN, WHOLE_NUMBER_PATTERN, parse_decimal_text,
-                                      trimmed_matches)
+from fathom.functions.scalars import SHARES_PATTERN, parse_decimal_text, trimmed_matches
 from fathom.operators.integrity import (any_of, check_domain, check_foreign_key, check_lengths,
                                         check_not_null, check_primary_key, check_unique,
                                         flag_known, flag_repeated, outside_domain,
                                         reasons_column, too_long, validated_load)
+from fathom.operators.stats import parse_and_total
 from fathom.operators.upsert import LatestTable, latest_by_key
 from fathom.session import scratch_path
 from fathom.sources.tables import read_table
@@ -378,16 +378,7 @@ SELECT taxID, ticker, kind, shares, recorded_at FROM (
 
 def holdings_share_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many share counts parse as whole numbers, their sum and mean, and how many are rejected."""
-    s = F.col("shares")
-    ok = trimmed_matches(s, WHOLE_NUMBER_PATTERN)
-    value = F.when(ok, parse_decimal_text(s, WHOLE_NUMBER_PATTERN, "decimal(38,0)"))
-    agg = holdings(spark, data_dir).select("shares").agg(
-        F.count_if(ok).alias("accepted"),
-        F.sum(value).cast("decimal(38,0)").alias("total"),
-        F.count_if(s.isNotNull() & ~ok).alias("rejected"))
-    return agg.select("accepted", "total",
-                      F.try_divide(F.col("total").cast("double"), F.col("accepted")).alias("mean"),
-                      "rejected")
+    return parse_and_total(holdings(spark, data_dir).select("shares"), "shares")
 
 
 HOLDINGS_SHARE_TOTALS_SQL = """

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.functions.scalars import parse_day_month_year, string_prefix, year_month
+from fathom.operators.clean import top_k_above
 from fathom.functions.text import STOP_WORDS, clean_tokens, review_text, simple_tokens
 from fathom.session import ensure_context_checkpoint_dir, scratch_path
 from fathom.sources.files import csv_sink
@@ -327,9 +328,8 @@ def review_topic_report(spark: SparkSession, data_dir: str,
     topics = review_document_topics(spark, data_dir).where(F.col("airline").isin(*airlines))
     prepared = review_prepare(spark, data_dir).select("id", "review_date", "year_month")
     rows = topics.join(prepared, "id").drop("mixture")
-    best = (rows.where(F.col("topic_12") >= min_weight)
-                .orderBy(F.col("topic_12").desc(), F.col("id").asc()).limit(top)
-                .select("id", F.lit(True).alias("is_top")))
+    best = top_k_above(rows, "topic_12", min_weight, top, "id").select(
+        "id", F.lit(True).alias("is_top"))
     report = (rows.join(F.broadcast(best), "id", "left")
                   .select("id", "airline", "date", "year_month", "rating", "topic_12", "topic_20",
                           F.coalesce(F.col("is_top"), F.lit(False)).alias("is_top"), "review_date")

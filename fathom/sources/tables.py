@@ -40,3 +40,8 @@ def sql_over_view(df: DataFrame, view: str, sql: str, args: dict | None = None)
     """
     df.createOrReplaceTempView(view)
     return df.sparkSession.sql(sql, args=args or {})
+
+
+def literal_table(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    """A small table from literal rows and a DDL schema."""
+    return spark.createDataFrame(rows, schema)

@@ -32,3 +32,25 @@ def test_contains_is_literal(spark):
     df = spark.createDataFrame([("100% on time",), ("100 on time",), ("a_b",), ("ab",)], "t string")
     assert [r.t for r in C.filter_contains(df, "t", "100%").collect()] == ["100% on time"]
     assert [r.t for r in C.filter_contains(df, "t", "a_b").collect()] == ["a_b"]
+
+
+def test_small_generic_operators(spark):
+    from fathom.functions.scalars import indices_to_terms
+    from fathom.operators.reshape import concat_rows
+    from fathom.operators.stats import parse_and_total, value_shares
+    # Made-up typed-in share counts for the test.
+    df = spark.createDataFrame([(" 7 ",), ("+3",), ("1.5",), ("x",), (None,)], "s string")
+    r = parse_and_total(df, "s").first()
+    assert (r.accepted, int(r.total), r.mean, r.rejected) == (2, 10, 5.0, 2)
+    v = spark.createDataFrame([("a",), ("b",), ("a",), (None,)], "k string")
+    shares = {x.k: (x["count"], x.pct, x["rank"]) for x in value_shares(v, "k").collect()}
+    assert shares == {"a": (2, 66.7, 1), "b": (1, 33.3, 2)}
+    a = spark.createDataFrame([(1, "x")], "id int, base string")
+    b = spark.createDataFrame([(2.5, 2)], "fare double, id int")
+    assert sorted(tuple(x) for x in concat_rows(a, b).select("id", "base", "fare").collect()) == \
+        [(1, "x", None), (2, None, 2.5)]
+    ix = spark.createDataFrame([([2, 0, 5],)], "i array<int>")
+    assert ix.select(indices_to_terms("i", ["p", "q", "r"])).first()[0] == ["r", "p", None]
+    top = C.top_k_above(spark.createDataFrame([(1, 0.3), (2, 0.9), (3, 0.9), (4, 0.1)], "id int, s double"),
+                        "s", 0.25, 2, "id")
+    assert [x.id for x in top.collect()] == [2, 3]
