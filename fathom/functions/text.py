@@ -56,6 +56,25 @@ def review_text(c: str | Column) -> Column:
     return F.coalesce(col_of(c), F.lit(""))
 
 
+def pieces(c: str | Column) -> Column:
+    """The text split on runs of white space (an array of pieces)."""
+    return F.split(review_text(c), WORD_BREAK)
+
+
+def clean_word(piece: Column) -> Column:
+    """A piece with every character that is not an ASCII letter or digit
+    deleted, lower-cased."""
+    return F.lower(F.regexp_replace(piece, "[^a-zA-Z0-9]", ""))
+
+
+def is_content_word(word: Column, stopwords: Iterable[str] = STOP_WORDS,
+                    min_len: int = MIN_WORD_LENGTH) -> Column:
+    """A cleaned word is kept when it has at least ``min_len`` characters and
+    is not a stop word."""
+    stops = sorted({w.lower() for w in stopwords if len(w) >= min_len})
+    return (F.length(word) >= min_len) & ~word.isin(*stops)
+
+
 def clean_tokens(c: str | Column, stopwords: Iterable[str] = STOP_WORDS,
                  min_len: int = MIN_WORD_LENGTH) -> Column:
     """Ordered list of cleaned, lower-case content words of a text.
@@ -64,15 +83,12 @@ def clean_tokens(c: str | Column, stopwords: Iterable[str] = STOP_WORDS,
     ASCII letter or digit from each piece, keeps pieces of at least ``min_len``
     characters whose lower-case form is not a stop word, and lower-cases them.
     """
-    stops = sorted({w.lower() for w in stopwords if len(w) >= min_len})
-    pieces = F.split(review_text(c), WORD_BREAK)
-    stripped = F.transform(pieces, lambda w: F.regexp_replace(w, "[^a-zA-Z0-9]", ""))
-    lowered = F.transform(stripped, lambda w: F.lower(w))
-    return F.filter(lowered, lambda w: (F.length(w) >= min_len) & ~w.isin(*stops))
+    cleaned = F.transform(pieces(c), clean_word)
+    return F.filter(cleaned, lambda w: is_content_word(w, stopwords, min_len))
 
 
 def simple_tokens(c: str | Column) -> Column:
     """Lower-cased text split on runs of white space; punctuation stays attached
     and no empty token is produced."""
-    pieces = F.split(F.lower(review_text(c)), r"\s+")
-    return F.filter(pieces, lambda w: w != F.lit(""))
+    parts = F.split(F.lower(review_text(c)), r"\s+")
+    return F.filter(parts, lambda w: w != F.lit(""))

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.functions.scalars import parse_day_month_year, string_prefix, year_month
-from fathom.operators.clean import top_k_above
-from fathom.functions.text import STOP_WORDS, clean_tokens, review_text, simple_tokens
+from fathom.operators.clean import spread, top_k_above
+from fathom.functions.text import (STOP_WORDS, clean_tokens, clean_word, is_content_word, pieces,
+                                  review_text, simple_tokens)
 from fathom.session import ensure_context_checkpoint_dir, scratch_path
 from fathom.sources.files import csv_sink
 from fathom.sources.tables import read_table
@@ -151,7 +152,7 @@ FROM airline_reviews GROUP BY airline, cabin
 
 def words(df: DataFrame, stopwords=STOP_WORDS) -> DataFrame:
     """``(id, words)``: each review's cleaned content words in order."""
-    return df.select("id", clean_tokens("review", stopwords).alias("words"))
+    return spread(df.select("id", "review")).select("id", clean_tokens("review", stopwords).alias("words"))
 
 
 def review_clean_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +166,14 @@ def review_simple_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _word_rows(df: DataFrame) -> DataFrame:
-    return words(df).select("id", F.explode("words").alias("term"))
+    """``(id, term)``: one row per content word of each review.
+
+    The pieces are exploded first and cleaned with plain column expressions,
+    which whole-stage code generation compiles, instead of per-array lambdas.
+    """
+    exploded = spread(df.select("id", "review")).select("id", F.explode(pieces("review")).alias("p"))
+    return (exploded.select("id", clean_word(F.col("p")).alias("term"))
+                    .where(is_content_word(F.col("term"))))
 
 
 def term_doc_counts(df: DataFrame) -> DataFrame:
@@ -286,7 +294,7 @@ def topic_model(spark: SparkSession, data_dir: str) -> tuple[LDAModel, list[str]
         ensure_context_checkpoint_dir(spark)
         df = reviews(spark, data_dir)
         vocab_terms = [r.term for r in vocabulary(df).orderBy("term_index").collect()]
-        docs = tf_idf_vectors(df, vocab_terms).persist(StorageLevel.MEMORY_AND_DISK)
+        docs = spread(tf_idf_vectors(df, vocab_terms)).persist(StorageLevel.MEMORY_AND_DISK)
         model = LDA(k=TOPICS, seed=TOPIC_SEED, optimizer="em", featuresCol="tfidf").fit(docs)
         model.save(scratch_path(spark, "review-topics"))
         docs.unpersist()
