@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StructType
 
 from fathom.functions.scalars import epoch_seconds_to_timestamp
 from fathom.operators.upsert import latest_by_key
@@ -98,17 +98,34 @@ def start_movie_stats(spark: SparkSession, data_dir: str, paths: StreamPaths,
             .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
 
 
-def read_latest_per_key(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, like: StructType | None = None) -> DataFrame:
+    """All rows written so far by a stream's micro-batches.
+
+    A sink that has not received a row yet has no files; it reads as an empty
+    table with the columns of ``like`` (plus ``batch_id``) when that is given.
+    """
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.globStatus(jvm.org.apache.hadoop.fs.Path(path + "/batch_id=*")):
+        return spark.read.parquet(path)
+    if like is None:
+        raise FileNotFoundError(f"no micro-batch has written to {path}")
+    return spark.createDataFrame([], StructType(list(like.fields)).add("batch_id", LongType()))
+
+
+def read_latest_per_key(spark: SparkSession, path: str, keys: list[str], values: list[str],
+                        like: StructType | None = None) -> DataFrame:
     """Per key, the row written by the latest micro-batch."""
-    log = spark.read.parquet(path)
-    return latest_by_key(log, keys, ["batch_id"], values)
+    return latest_by_key(read_batches(spark, path, like), keys, ["batch_id"], values)
 
 
 def ratings_stream_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running rating counts, sums and means per movie, maintained from the ratings stream."""
     paths = StreamPaths.fresh(spark, "movie-stats-stream")
     run_until_caught_up(start_movie_stats(spark, data_dir, paths))
-    out = read_latest_per_key(spark, paths.output, ["movieId"], ["ratings", "rating_sum"])
+    like = StructType().add("movieId", LongType()).add("ratings", LongType()).add("rating_sum", DoubleType())
+    out = read_latest_per_key(spark, paths.output, ["movieId"], ["ratings", "rating_sum"], like)
     return out.select("movieId", "ratings", "rating_sum",
                       (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"))
 
@@ -140,7 +157,9 @@ def ratings_stream_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per event-time day and movie from the ratings stream, late rows included."""
     paths = StreamPaths.fresh(spark, "daily-ratings-stream")
     run_until_caught_up(start_daily_counts(spark, data_dir, paths))
-    out = read_latest_per_key(spark, paths.output, ["day", "movieId"], ["ratings", "rated", "rating_sum"])
+    like = (StructType().add("day", DateType()).add("movieId", LongType()).add("ratings", LongType())
+            .add("rated", LongType()).add("rating_sum", DoubleType()))
+    out = read_latest_per_key(spark, paths.output, ["day", "movieId"], ["ratings", "rated", "rating_sum"], like)
     return out.select("day", "movieId", "ratings",
                       F.try_divide(F.col("rating_sum"), F.col("rated")).alias("mean_rating"))
 
@@ -246,9 +265,10 @@ def review_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned review table built from the review stream, one row per accepted id."""
     paths = StreamPaths.fresh(spark, "review-stream")
     run_until_caught_up(start_review_ingest(spark, data_dir, paths))
-    return read_latest_per_key(spark, paths.output, ["id"], REVIEW_COLUMNS[1:]).select(*REVIEW_COLUMNS)
+    like = prepare(spark.read.parquet(table_path(data_dir, "airline_reviews"))).schema
+    return read_latest_per_key(spark, paths.output, ["id"], REVIEW_COLUMNS[1:], like).select(*REVIEW_COLUMNS)
 
 
 def quarantined_ids(spark: SparkSession, path: str) -> DataFrame:
-    """Ids a review stream has sent to quarantine."""
-    return spark.read.parquet(path).select("id").distinct()
+    """Ids a review stream has sent to quarantine (none if nothing was quarantined)."""
+    return read_batches(spark, path, StructType().add("id", LongType())).select("id").distinct()

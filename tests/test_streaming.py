@@ -65,3 +65,40 @@ def test_positions_stream_in_batches(spark, small_dir, tmp_path):
     got = B.positions_table(spark, paths.output).read().select("taxID", "ticker", "kind", "shares", "recorded_at")
     want = B.holdings_latest_positions_table(spark, small_dir).select("taxID", "ticker", "kind", "shares", "recorded_at")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_review_stream_survives_a_replayed_batch(spark, small_dir, tmp_path):
+    data = str(tmp_path / "data")
+    _split_table(spark, small_dir, "airline_reviews", data, 3, str(tmp_path / "work"))
+    paths = S.StreamPaths(str(tmp_path / "cp"), str(tmp_path / "out"), str(tmp_path / "q"))
+    S.run_until_caught_up(S.start_review_ingest(spark, data, paths, files_per_batch=1))
+    # Forget that the last batch finished, as after a crash between its write and
+    # its commit: the restarted stream must run it again with the same batch id.
+    commits = sorted(os.listdir(os.path.join(paths.checkpoint, "commits")), key=lambda n: (len(n), n))
+    last = [c for c in commits if not c.startswith(".")][-1]
+    os.remove(os.path.join(paths.checkpoint, "commits", last))
+    crc = os.path.join(paths.checkpoint, "commits", f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    S.run_until_caught_up(S.start_review_ingest(spark, data, paths, files_per_batch=1))
+    accepted = spark.read.parquet(paths.output).select("id")
+    quarantined = S.quarantined_ids(spark, paths.quarantine)
+    every = spark.read.parquet(f"{small_dir}/airline_reviews.parquet").select("id")
+    assert accepted.union(quarantined).exceptAll(every).count() == 0
+    assert every.exceptAll(accepted.union(quarantined)).count() == 0
+
+
+def test_ticker_activity_in_batches(spark, small_dir, tmp_path):
+    data = str(tmp_path / "data")
+    _split_table(spark, small_dir, "holdings", data, 3, str(tmp_path / "work"))
+    paths = S.StreamPaths(str(tmp_path / "cp"), str(tmp_path / "out"), str(tmp_path / "q"))
+    S.run_until_caught_up(S.start_ticker_activity(spark, data, paths, files_per_batch=1))
+    partial = spark.read.parquet(paths.output)
+    got = (partial.groupBy("ticker", "hour", "taxID").agg(F.sum("rows").alias("rows"))
+                  .groupBy("ticker", "hour").agg(F.sum("rows").alias("snapshots"),
+                                                 F.count("taxID").alias("investors")))
+    raw = spark.read.parquet(f"{small_dir}/holdings.parquet")
+    want = (raw.groupBy("ticker", F.date_trunc("hour", "recorded_at").alias("hour"))
+               .agg(F.count(F.lit(1)).alias("snapshots"), F.countDistinct("taxID").alias("investors")))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert partial.select("batch_id").distinct().count() == 3
