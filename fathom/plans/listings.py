@@ -197,3 +197,20 @@ SELECT neighbourhood_group_cleansed AS borough,
        count(*) AS listings, avg(price) AS mean_price
 FROM listings, m WHERE price > m OR price < m GROUP BY 1, 2
 """
+
+
+def listing_room_type_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borough and room type: listings, priced listings, and mean, lowest
+    and highest price (null borough kept as its own group)."""
+    df = _listings(spark, data_dir).select(F.col(BOROUGH).alias("borough"), "room_type", "price")
+    return df.groupBy("borough", "room_type").agg(
+        F.count(F.lit(1)).alias("listings"), F.count("price").alias("priced"),
+        F.avg("price").alias("mean_price"), F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"))
+
+
+LISTING_ROOM_TYPE_PRICES_SQL = """
+SELECT neighbourhood_group_cleansed AS borough, room_type, count(*) AS listings, count(price) AS priced,
+       avg(price) AS mean_price, min(price) AS min_price, max(price) AS max_price
+FROM listings GROUP BY 1, 2
+"""

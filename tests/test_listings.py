@@ -52,3 +52,8 @@ def test_ranked_and_inline_quantiles_agree(spark):
     for (c, p), v in inline.items():
         vals = np.array([r[0 if c == "a" else 1] for r in rows if r[0 if c == "a" else 1] is not None])
         assert abs(v - np.quantile(vals, p)) < 1e-9 and abs(ranked[(c, p)] - v) < 1e-9
+
+
+def test_room_type_prices_match_sql(spark, mid_dir, odd_dir):
+    for d in (mid_dir, odd_dir):
+        assert_same_rows(L.listing_room_type_prices(spark, d), L.LISTING_ROOM_TYPE_PRICES_SQL, d)
