@@ -40,14 +40,19 @@ def build_session(master: str = "local[*]", app_name: str = "fathom",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session, falling back to the
-    directory set on the SparkContext. Raises when neither is set, because
-    writing scratch data to a machine-local folder is unsafe on a cluster.
+    Reads ``spark.checkpoint.dir`` from the session, then the directory set on
+    the SparkContext. When neither is set, it falls back to a folder inside the
+    session's warehouse directory, which a cluster keeps on shared storage;
+    machine-local temporary folders are never used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if warehouse:
+            root = warehouse.rstrip("/") + "/_fathom_checkpoints"
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors")
