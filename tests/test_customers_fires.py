@@ -1,5 +1,4 @@
 import numpy as np
-from pyspark.sql import functions as F
 
 from fathom.plans import customers as C
 from fathom.plans import fires as FI
@@ -97,4 +96,3 @@ def test_silhouette_matches_brute_force(spark, small_dir):
         s.append((b - a) / max(a, b))
     assert sil.points == len(x)
     assert abs(sil.silhouette - np.mean(s)) < 1e-6 * max(1.0, abs(np.mean(s)))
-    assert F is not None

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from fathom.plans import listings as L
 from tests.conftest import assert_same_rows
@@ -32,11 +31,12 @@ def test_pivot_mean_drops_null_keys(spark):
 
 
 def test_heatmap_plan_prunes_columns(spark, mid_dir):
+    import re
     plan = L.listing_price_heatmap(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<neighbourhood_group_cleansed:string,price:double,first_review_year:int>" in plan \
-        or "ReadSchema" in plan
+    schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
+    fields = {f.split(":")[0] for f in schema.split(",")}
+    assert fields == {"neighbourhood_group_cleansed", "price", "first_review_year"}
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    assert F is not None
 
 
 def test_ranked_and_inline_quantiles_agree(spark):
