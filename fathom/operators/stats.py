@@ -74,7 +74,7 @@ def exact_quantiles_long(long: DataFrame, probs: Sequence[float],
                     .select("column", F.element_at(prob_array, F.col("_i") + 1).alias("p"), "quantile"))
         parts.append(inline)
     if wide:
-        parts.append(_ranked_quantiles(vc.where(F.col("column").isin(*wide)), probs))
+        parts.append(_ranked_quantiles(vc.where(F.col("column").isin(*wide)), probs, ["column"], True))
     if not parts:
         return long.sparkSession.createDataFrame([], "column string, p double, quantile double")
     out = parts[0]
@@ -83,50 +83,111 @@ def exact_quantiles_long(long: DataFrame, probs: Sequence[float],
     return out
 
 
-def _ranked_quantiles(vc: DataFrame, probs: Sequence[float]) -> DataFrame:
-    """Exact quantiles from ``(column, value, cnt)`` rows, one value range per task."""
+def _maybe_broadcast(df: DataFrame, bounded: bool) -> DataFrame:
+    return F.broadcast(df) if bounded else df
+
+
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where null equals null, keeping one copy of the keys."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c)
+                             for c in right.columns])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(renamed[f"_r_{k}"])
+    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
+
+
+def _ranked_quantiles(vc: DataFrame, probs: Sequence[float], keys: Sequence[str] = ("column",),
+                      bounded: bool = True) -> DataFrame:
+    """Exact quantiles from ``(keys..., value, cnt)`` rows, one value range per task.
+
+    ``bounded`` says the number of groups is small and fixed (for example the
+    columns of a table), so the per-group helper tables may be broadcast;
+    otherwise they are joined like any other table.
+    """
+    keys = list(keys)
     split_probs = [i / RANK_RANGES for i in range(1, RANK_RANGES)]
-    splits = (vc.groupBy("column")
+    splits = (vc.groupBy(*keys)
                 .agg(F.array_sort(F.array_distinct(
                     F.percentile_approx("value", split_probs, 10000))).alias("splits")))
-    # One row per column with at most RANK_RANGES split points: a bounded side.
-    ranged = (vc.join(F.broadcast(splits), "column")
+    # One row per group with at most RANK_RANGES split points.
+    ranged = (_join_on_keys(vc, _maybe_broadcast(splits, bounded), keys)
                 .withColumn("rng", F.size(F.filter("splits", lambda s: s < F.col("value"))))
                 .drop("splits"))
-    range_counts = ranged.groupBy("column", "rng").agg(F.sum("cnt").alias("rcnt"))
-    by_range = Window.partitionBy("column").orderBy("rng")
+    range_counts = ranged.groupBy(*keys, "rng").agg(F.sum("cnt").alias("rcnt"))
+    by_range = Window.partitionBy(*keys).orderBy("rng")
     offsets = (range_counts
                .withColumn("offset", F.coalesce(
                    F.sum("rcnt").over(by_range.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
-               .withColumn("n", F.sum("rcnt").over(Window.partitionBy("column"))))
-    within = Window.partitionBy("column", "rng").orderBy("value")
-    ranked = (ranged.join(F.broadcast(offsets.select("column", "rng", "offset", "n")),
-                          ["column", "rng"])
+               .withColumn("n", F.sum("rcnt").over(Window.partitionBy(*keys))))
+    within = Window.partitionBy(*keys, "rng").orderBy("value")
+    ranked = (_join_on_keys(ranged, _maybe_broadcast(offsets.select(*keys, "rng", "offset", "n"),
+                                                      bounded), [*keys, "rng"])
                     .withColumn("upto", F.col("offset") + F.sum("cnt").over(
                         within.rowsBetween(Window.unboundedPreceding, 0)))
                     .withColumn("from_rank", F.col("upto") - F.col("cnt")))
-    targets = (offsets.select(F.col("column").alias("tcol"), "n").distinct()
+    targets = (offsets.select(*[F.col(k).alias(f"_t_{k}") for k in keys], "n").distinct()
                       .withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
                       .withColumn("pos", F.col("p") * (F.col("n") - 1))
                       .withColumn("lo", F.floor("pos"))
                       .withColumn("hi", F.ceil("pos")))
     lo_in = (F.col("lo") >= F.col("from_rank")) & (F.col("lo") < F.col("upto"))
     hi_in = (F.col("hi") >= F.col("from_rank")) & (F.col("hi") < F.col("upto"))
-    # Each (column, p) target matches at most two value rows. The target side
-    # has (columns x probabilities) rows, a fixed bound, so it is broadcast and
-    # the join is a hash join on the column name with a range condition.
-    hits = (ranked.select("column", "value", "from_rank", "upto")
-                  .join(F.broadcast(targets), (F.col("column") == F.col("tcol")) & (lo_in | hi_in)))
-    picked = (hits.groupBy("column", "p", "pos", "lo")
+    # Each (group, p) target matches at most two value rows: an equi-join on the
+    # group keys with a range condition. With bounded groups the target side
+    # (groups x probabilities rows) is broadcast.
+    same_group = F.lit(True)
+    for k in keys:
+        same_group = same_group & F.col(k).eqNullSafe(F.col(f"_t_{k}"))
+    hits = (ranked.select(*keys, "value", "from_rank", "upto")
+                  .join(_maybe_broadcast(targets, bounded), same_group & (lo_in | hi_in)))
+    picked = (hits.groupBy(*keys, "p", "pos", "lo")
                   .agg(F.max(F.when(lo_in, F.col("value"))).alias("v_lo"),
                        F.max(F.when(hi_in, F.col("value"))).alias("v_hi")))
     return picked.select(
-        "column", "p",
+        *keys, "p",
         (F.col("v_lo") + (F.col("pos") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo")))
         .alias("quantile"))
 
 
+def grouped_exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
+                            probs: Sequence[float],
+                            inline_limit: int = INLINE_DISTINCT_LIMIT) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group of ``keys``.
+
+    Returns ``(keys..., p, quantile)`` rows; null and NaN values are ignored and
+    null keys form their own groups. Values are counted per (group, value) and
+    checkpointed. When no group has more than ``inline_limit`` distinct values
+    a single frequency-weighted ``percentile`` aggregate finishes the job;
+    otherwise narrow groups still do, and wide groups are ranked range by range.
+    The number of groups is not assumed to be small: nothing per group is
+    collected to the driver or broadcast.
+    """
+    keys = list(keys)
+    ensure_context_checkpoint_dir(df.sparkSession)
+    v = nan_to_null(F.col(value).cast("double"))
+    vc = (df.select(*keys, v.alias("value")).where(F.col("value").isNotNull())
+            .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
+            .checkpoint(eager=True))
+    widths = vc.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"))
+    widest = widths.agg(F.max("_distinct")).first()[0] or 0
+    prob_array = F.array(*[F.lit(float(p)) for p in probs])
+
+    def inline(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy(*keys).agg(F.percentile("value", prob_array, F.col("cnt")).alias("_q"))
+                    .select(*keys, F.posexplode("_q").alias("_i", "quantile"))
+                    .select(*keys, F.element_at(prob_array, F.col("_i") + 1).alias("p"), "quantile"))
+
+    if widest <= inline_limit:
+        return inline(vc)
+    flagged = _join_on_keys(vc, widths, keys)
+    narrow = inline(flagged.where(F.col("_distinct") <= inline_limit).drop("_distinct"))
+    wide = _ranked_quantiles(flagged.where(F.col("_distinct") > inline_limit).drop("_distinct"),
+                             probs, keys, bounded=False)
+    return narrow.unionByName(wide)
+
+
 def quantile_columns(long: DataFrame, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
     """Exact quantiles as one row per column with one field per probability."""
     q = exact_quantiles_long(long, probs)

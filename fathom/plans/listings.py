@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.functions.scalars import equal_width_bin
-from fathom.operators.stats import describe_numeric
+from fathom.operators.stats import describe_numeric, grouped_exact_quantiles
 from fathom.sources.tables import read_table
 
 BOROUGH = "neighbourhood_group_cleansed"
@@ -214,3 +214,24 @@ SELECT neighbourhood_group_cleansed AS borough, room_type, count(*) AS listings,
        avg(price) AS mean_price, min(price) AS min_price, max(price) AS max_price
 FROM listings GROUP BY 1, 2
 """
+
+
+def listing_room_type_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles and median of price per borough and room type (null prices
+    ignored, null borough kept as its own group)."""
+    df = _listings(spark, data_dir).select(F.col(BOROUGH).alias("borough"), "room_type", "price")
+    q = grouped_exact_quantiles(df, ["borough", "room_type"], "price", [0.25, 0.5, 0.75])
+    wide = (q.groupBy("borough", "room_type").pivot("p", [0.25, 0.5, 0.75]).agg(F.first("quantile"))
+             .toDF("borough", "room_type", "q25", "median", "q75"))
+    counts = df.where(F.col("price").isNotNull()).groupBy("borough", "room_type").agg(
+        F.count(F.lit(1)).alias("priced"))
+    return (counts.join(wide, counts["borough"].eqNullSafe(wide["borough"])
+                        & (counts["room_type"] == wide["room_type"]))
+                  .select(counts["borough"], counts["room_type"], "priced", "q25", "median", "q75"))
+
+
+LISTING_ROOM_TYPE_MEDIANS_SQL = """
+SELECT neighbourhood_group_cleansed AS borough, room_type, count(price) AS priced,
+       quantile_cont(price, 0.25) AS q25, quantile_cont(price, 0.5) AS median, quantile_cont(price, 0.75) AS q75
+FROM listings WHERE price IS NOT NULL GROUP BY 1, 2
+"""

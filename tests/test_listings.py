@@ -57,3 +57,24 @@ def test_ranked_and_inline_quantiles_agree(spark):
 def test_room_type_prices_match_sql(spark, mid_dir, odd_dir):
     for d in (mid_dir, odd_dir):
         assert_same_rows(L.listing_room_type_prices(spark, d), L.LISTING_ROOM_TYPE_PRICES_SQL, d)
+
+
+def test_grouped_quantiles_both_paths_match_numpy(spark):
+    import numpy as np
+    from fathom.operators.stats import grouped_exact_quantiles
+    rows = ([("a", float(v)) for v in range(1, 301)] + [("b", float(v % 4)) for v in range(50)]
+            + [(None, 5.0), (None, 7.0), ("c", None), ("c", float("nan")), ("c", 2.0)])
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.25, 0.5, 0.75]
+    for limit in (200_000, 10):
+        got = {(r.g, r.p): r.quantile for r in grouped_exact_quantiles(df, ["g"], "v", probs, limit).collect()}
+        assert len(got) == 12
+        for g in ("a", "b", None, "c"):
+            vals = np.array([v for k, v in rows if k == g and v is not None and not np.isnan(v)])
+            for p in probs:
+                assert abs(got[(g, p)] - np.quantile(vals, p)) < 1e-9, (limit, g, p)
+
+
+def test_room_type_medians_match_sql(spark, mid_dir, odd_dir):
+    for d in (mid_dir, odd_dir):
+        assert_same_rows(L.listing_room_type_medians(spark, d), L.LISTING_ROOM_TYPE_MEDIANS_SQL, d)
