@@ -23,7 +23,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from fathom.functions.scalars import clean_code, equal_width_bin, md5_bucket, threshold_label
 from fathom.operators import metrics
-from fathom.operators.stats import describe_numeric, distinct_counts
+from fathom.operators.stats import describe_numeric, distinct_counts, grouped_exact_quantiles
 from fathom.operators.tuning import cv_search, grid, holdout_search
 from fathom.session import ensure_context_checkpoint_dir
 from fathom.sources.files import csv_scan_checked
@@ -188,6 +188,33 @@ FROM f GROUP BY 1, 2
 """
 
 
+def flight_day_carrier_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of month and cleaned carrier: flights, mean arrival delay, late
+    share and exact quartiles of arrival delay."""
+    df = one_per_flight(flights(spark, data_dir).select("flight_id", "DayofMonth", "Carrier", "ArrDelay"))
+    df = df.withColumn("carrier", clean_code("Carrier"))
+    keys = ["DayofMonth", "carrier"]
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("ArrDelay").alias("mean_arr_delay"),
+        F.avg(threshold_label("ArrDelay", LATE_MINUTES)).alias("late_share"))
+    q = (grouped_exact_quantiles(df, keys, "ArrDelay", [0.25, 0.5, 0.75])
+         .groupBy(*keys).pivot("p", [0.25, 0.5, 0.75]).agg(F.first("quantile"))
+         .toDF(*keys, "q25", "median", "q75"))
+    return stats.join(q, keys, "left").select(*keys, "flights", "mean_arr_delay", "late_share",
+                                              "q25", "median", "q75")
+
+
+FLIGHT_DAY_CARRIER_DELAYS_SQL = """
+WITH f AS (SELECT DISTINCT flight_id, DayofMonth, upper(regexp_replace(Carrier, '^\\s+|\\s+$', '', 'g')) AS carrier,
+                  ArrDelay FROM flights)
+SELECT DayofMonth, carrier, count(*) AS flights, avg(ArrDelay) AS mean_arr_delay,
+       avg(CASE WHEN ArrDelay > 15 THEN 1.0 WHEN ArrDelay IS NOT NULL THEN 0.0 END) AS late_share,
+       quantile_cont(ArrDelay, 0.25) AS q25, quantile_cont(ArrDelay, 0.5) AS median,
+       quantile_cont(ArrDelay, 0.75) AS q75
+FROM f GROUP BY 1, 2
+"""
+
+
 def flight_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw carrier codes with their cleaned form and row counts."""
     df = flights(spark, data_dir).select("Carrier")

@@ -107,3 +107,8 @@ def test_prediction_grid_counts_all_test_flights(spark, small_dir):
 def test_route_delays_match_sql(spark, mid_dir, odd_dir):
     for d in (mid_dir, odd_dir):
         assert_same_rows(FL.flight_route_delays(spark, d), FL.FLIGHT_ROUTE_DELAYS_SQL, d)
+
+
+def test_day_carrier_delays_match_sql(spark, mid_dir, odd_dir):
+    for d in (mid_dir, odd_dir):
+        assert_same_rows(FL.flight_day_carrier_delays(spark, d), FL.FLIGHT_DAY_CARRIER_DELAYS_SQL, d)
