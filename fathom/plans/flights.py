@@ -501,6 +501,24 @@ def flight_late_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _confusion_rows(scored)
 
 
+_SEARCHES: dict[tuple, object] = {}
+
+
+def _remembered(search):
+    """Keep a search's result for the session and data folder, so reports that
+    compare tuned models reuse the fits of the tuning jobs."""
+    def run(spark: SparkSession, data_dir: str, **options):
+        key = (spark.sparkContext.applicationId, data_dir, search.__name__,
+               tuple(sorted(options.items())))
+        if key not in _SEARCHES:
+            _SEARCHES[key] = search(spark, data_dir, **options)
+        return _SEARCHES[key]
+    run.__name__ = search.__name__
+    run.__doc__ = search.__doc__
+    return run
+
+
+@_remembered
 def threshold_search(spark: SparkSession, data_dir: str):
     rows = classifier_rows(spark, data_dir)
     train = rows.where(F.col("side") == "train")
@@ -531,6 +549,7 @@ def flight_late_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFram
     return threshold_search(spark, data_dir).table
 
 
+@_remembered
 def elastic_search(spark: SparkSession, data_dir: str):
     rows = classifier_rows(spark, data_dir)
     train = rows.where(F.col("side") == "train")
@@ -547,6 +566,7 @@ def flight_late_elastic_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return elastic_search(spark, data_dir).table
 
 
+@_remembered
 def logistic_cv_search(spark: SparkSession, data_dir: str, folds: int = 5):
     rows = classifier_rows(spark, data_dir)
     train = _with_fold(rows.where(F.col("side") == "train"), folds)
