@@ -87,6 +87,16 @@ def _maybe_broadcast(df: DataFrame, bounded: bool) -> DataFrame:
     return F.broadcast(df) if bounded else df
 
 
+def _range_index(value: Column, points: Sequence[float], lo: int, hi: int) -> Column:
+    """Number of ``points`` (sorted, distinct) strictly below ``value``, as a
+    nested comparison tree of depth log2(len(points))."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(value <= F.lit(float(points[mid])), _range_index(value, points, lo, mid)) \
+            .otherwise(_range_index(value, points, mid + 1, hi))
+
+
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on ``keys`` where null equals null, keeping one copy of the keys."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c)
@@ -110,10 +120,21 @@ def _ranked_quantiles(vc: DataFrame, probs: Sequence[float], keys: Sequence[str]
     splits = (vc.groupBy(*keys)
                 .agg(F.array_sort(F.array_distinct(
                     F.percentile_approx("value", split_probs, 10000))).alias("splits")))
-    # One row per group with at most RANK_RANGES split points.
-    ranged = (_join_on_keys(vc, _maybe_broadcast(splits, bounded), keys)
-                .withColumn("rng", F.size(F.filter("splits", lambda s: s < F.col("value"))))
-                .drop("splits"))
+    if bounded and keys == ["column"]:
+        # Few groups: bring the split points (at most RANK_RANGES per column) to
+        # the driver and find each value's range with a compiled binary search.
+        per_column = {r["column"]: r["splits"] for r in splits.collect()}
+        rng = None
+        for column, points in per_column.items():
+            tree = _range_index(F.col("value"), points, 0, len(points))
+            rng = (F.when(F.col("column") == column, tree) if rng is None
+                   else rng.when(F.col("column") == column, tree))
+        ranged = vc.withColumn("rng", rng)
+    else:
+        # One row per group with at most RANK_RANGES split points.
+        ranged = (_join_on_keys(vc, _maybe_broadcast(splits, bounded), keys)
+                    .withColumn("rng", F.size(F.filter("splits", lambda s: s < F.col("value"))))
+                    .drop("splits"))
     range_counts = ranged.groupBy(*keys, "rng").agg(F.sum("cnt").alias("rcnt"))
     by_range = Window.partitionBy(*keys).orderBy("rng")
     offsets = (range_counts
