@@ -71,6 +71,14 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
+def _trigger(writer, processing_time: str | None):
+    """Run until caught up (``availableNow``), or keep running every
+    ``processing_time`` (for example ``"1 minute"``) as a long-lived job."""
+    if processing_time:
+        return writer.trigger(processingTime=processing_time)
+    return writer.trigger(availableNow=True)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Block until a started ``availableNow`` query has processed all data."""
     query.awaitTermination()
@@ -83,7 +91,8 @@ def _schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
 # ---------------------------------------------------------------- ratings
 
 def start_movie_stats(spark: SparkSession, data_dir: str, paths: StreamPaths,
-                      files_per_batch: int | None = None) -> StreamingQuery:
+                      files_per_batch: int | None = None,
+                      processing_time: str | None = None) -> StreamingQuery:
     """Running rating count, sum and mean per movie (null ratings skipped)."""
     stream = table_stream(spark, data_dir, "ratings", _schema(spark, data_dir, "ratings"),
                           files_per_batch)
@@ -94,8 +103,8 @@ def start_movie_stats(spark: SparkSession, data_dir: str, paths: StreamPaths,
     def merge(batch: DataFrame, batch_id: int) -> None:
         _write_partition(batch, paths.output, batch_id)
 
-    return (running.writeStream.outputMode("update").foreachBatch(merge)
-            .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    return _trigger(running.writeStream.outputMode("update").foreachBatch(merge)
+            .option("checkpointLocation", paths.checkpoint), processing_time).start()
 
 
 def read_batches(spark: SparkSession, path: str, like: StructType | None = None) -> DataFrame:
@@ -137,7 +146,8 @@ FROM ratings WHERE rating IS NOT NULL GROUP BY movieId
 
 
 def start_daily_counts(spark: SparkSession, data_dir: str, paths: StreamPaths,
-                       files_per_batch: int | None = None) -> StreamingQuery:
+                       files_per_batch: int | None = None,
+                      processing_time: str | None = None) -> StreamingQuery:
     """Running count and rating sum per event-time UTC day and movie; late rows fold in."""
     stream = table_stream(spark, data_dir, "ratings", _schema(spark, data_dir, "ratings"),
                           files_per_batch)
@@ -149,8 +159,8 @@ def start_daily_counts(spark: SparkSession, data_dir: str, paths: StreamPaths,
     def merge(batch: DataFrame, batch_id: int) -> None:
         _write_partition(batch, paths.output, batch_id)
 
-    return (running.writeStream.outputMode("update").foreachBatch(merge)
-            .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    return _trigger(running.writeStream.outputMode("update").foreachBatch(merge)
+            .option("checkpointLocation", paths.checkpoint), processing_time).start()
 
 
 def ratings_stream_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +184,8 @@ FROM ratings WHERE regexp_full_match(timestamp, '[0-9]+') GROUP BY 1, 2
 # ---------------------------------------------------------------- holdings
 
 def start_positions(spark: SparkSession, data_dir: str, paths: StreamPaths,
-                    files_per_batch: int | None = None) -> StreamingQuery:
+                    files_per_batch: int | None = None,
+                      processing_time: str | None = None) -> StreamingQuery:
     """Merge each batch of holding snapshots into the positions table; quarantine invalid rows."""
     stream = table_stream(spark, data_dir, "holdings", _schema(spark, data_dir, "holdings"),
                           files_per_batch)
@@ -186,8 +197,8 @@ def start_positions(spark: SparkSession, data_dir: str, paths: StreamPaths,
         _write_partition(batch.where(~position_is_valid()), paths.quarantine, batch_id)
         batch.unpersist()
 
-    return (stream.writeStream.foreachBatch(merge)
-            .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    return _trigger(stream.writeStream.foreachBatch(merge)
+            .option("checkpointLocation", paths.checkpoint), processing_time).start()
 
 
 def holdings_stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +210,8 @@ def holdings_stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_ticker_activity(spark: SparkSession, data_dir: str, paths: StreamPaths,
-                          files_per_batch: int | None = None) -> StreamingQuery:
+                          files_per_batch: int | None = None,
+                      processing_time: str | None = None) -> StreamingQuery:
     """Per batch: snapshot rows per (ticker, hour, taxID), stored as partial aggregates."""
     stream = table_stream(spark, data_dir, "holdings", _schema(spark, data_dir, "holdings"),
                           files_per_batch)
@@ -209,8 +221,8 @@ def start_ticker_activity(spark: SparkSession, data_dir: str, paths: StreamPaths
                         .agg(F.count(F.lit(1)).alias("rows")))
         _write_partition(partial, paths.output, batch_id)
 
-    return (stream.writeStream.foreachBatch(merge)
-            .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    return _trigger(stream.writeStream.foreachBatch(merge)
+            .option("checkpointLocation", paths.checkpoint), processing_time).start()
 
 
 def holdings_stream_ticker_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +247,8 @@ FROM holdings GROUP BY 1, 2
 # ---------------------------------------------------------------- reviews
 
 def start_review_ingest(spark: SparkSession, data_dir: str, paths: StreamPaths,
-                        files_per_batch: int | None = None) -> StreamingQuery:
+                        files_per_batch: int | None = None,
+                      processing_time: str | None = None) -> StreamingQuery:
     """Prepare each batch of reviews; parsable dates go to the cleaned table, the rest
     to quarantine."""
     stream = table_stream(spark, data_dir, "airline_reviews",
@@ -247,8 +260,8 @@ def start_review_ingest(spark: SparkSession, data_dir: str, paths: StreamPaths,
         _write_partition(prepared.where(F.col("review_date").isNull()), paths.quarantine, batch_id)
         prepared.unpersist()
 
-    return (stream.writeStream.foreachBatch(merge)
-            .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    return _trigger(stream.writeStream.foreachBatch(merge)
+            .option("checkpointLocation", paths.checkpoint), processing_time).start()
 
 
 REVIEW_COLUMNS = ["id", "airline", "review_date", "year_month", "rating", "review_text"]
