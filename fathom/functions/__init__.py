@@ -1,0 +1 @@
+"""Column expressions: parsing, binning, hashing, NaN handling and tokenising."""

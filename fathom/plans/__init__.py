@@ -1,0 +1 @@
+"""The jobs: each takes a session and a data folder and returns a DataFrame."""
