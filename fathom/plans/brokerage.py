@@ -376,6 +376,30 @@ SELECT taxID, ticker, kind, shares, recorded_at FROM (
 """
 
 
+def holdings_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (taxID, ticker) over valid snapshots: snapshot count, first and latest
+    record time and the latest share count (the positions rule breaks ties)."""
+    valid = valid_positions(holdings(spark, data_dir))
+    return (valid.groupBy("taxID", "ticker")
+                 .agg(F.count(F.lit(1)).alias("snapshots"),
+                      F.min("recorded_at").alias("first_recorded_at"),
+                      F.max(F.struct("recorded_at", "shares")).alias("_latest"))
+                 .select("taxID", "ticker", "snapshots", "first_recorded_at",
+                         F.col("_latest.recorded_at").alias("latest_recorded_at"),
+                         F.col("_latest.shares").alias("latest_shares")))
+
+
+HOLDINGS_POSITION_HISTORY_SQL = r"""
+WITH v AS (
+  SELECT taxID, ticker, CAST(ltrim(trim(shares), '+') AS DECIMAL(38,10)) AS shares, recorded_at
+  FROM holdings WHERE taxID IS NOT NULL AND regexp_full_match(trim(shares), '[+-]?[0-9]+(\.[0-9]+)?'))
+SELECT taxID, ticker, count(*) AS snapshots, min(recorded_at) AS first_recorded_at,
+       max(recorded_at) AS latest_recorded_at,
+       arg_max(shares, (recorded_at, shares)) AS latest_shares
+FROM v GROUP BY taxID, ticker
+"""
+
+
 def holdings_share_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many share counts parse as whole numbers, their sum and mean, and how many are rejected."""
     return parse_and_total(holdings(spark, data_dir).select("shares"), "shares")

@@ -85,3 +85,21 @@ SELECT source_file, count(*) AS rows,
                         AND distance_traveled IS NOT NULL AND fare IS NOT NULL) AS dropped
 FROM trips GROUP BY 1
 """
+
+
+def trips_hourly_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per base and hour of day (from ``pickup_time`` as ``M/d/yyyy H:mm:ss``),
+    with the mean fare over trips that carry one; unparsable times are left out."""
+    df = trips(spark, data_dir).select(
+        "base", F.try_to_timestamp("pickup_time", F.lit("M/d/yyyy H:mm:ss")).alias("t"), "fare")
+    return (df.where(F.col("t").isNotNull())
+              .groupBy("base", F.hour("t").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("pickups"), F.count("fare").alias("fares"),
+                   F.avg("fare").alias("mean_fare")))
+
+
+TRIPS_HOURLY_PICKUPS_SQL = """
+SELECT base, CAST(hour(try_strptime(pickup_time, '%m/%d/%Y %H:%M:%S')) AS INTEGER) AS hour,
+       count(*) AS pickups, count(fare) AS fares, avg(fare) AS mean_fare
+FROM trips WHERE try_strptime(pickup_time, '%m/%d/%Y %H:%M:%S') IS NOT NULL GROUP BY 1, 2
+"""

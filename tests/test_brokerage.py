@@ -54,3 +54,8 @@ def test_price_function_callable_from_sql(spark, mid_dir):
     B.stock_price_lookup(spark, mid_dir).count()
     row = spark.sql("SELECT stock_price('KLVX') AS p, stock_price('ZZZZ') AS q").first()
     assert row.p is not None and row.q is None
+
+
+def test_position_history_matches_sql(spark, mid_dir, odd_dir):
+    for d in (mid_dir, odd_dir):
+        assert_same_rows(B.holdings_position_history(spark, d), B.HOLDINGS_POSITION_HISTORY_SQL, d)

@@ -54,3 +54,8 @@ def test_schema_profile_lists_every_column(spark, mid_dir):
         assert (grp["rows"] == n).all() and (grp["columns"] == len(cols)).all()
     inv = prof[(prof.tbl == "investors") & (prof.column == "cAddress")].data_type.iloc[0]
     assert inv == "struct<streetName:string,cityName:string,zipCode:string>"
+
+
+def test_hourly_pickups_match_sql(spark, mid_dir, odd_dir):
+    for d in (mid_dir, odd_dir):
+        assert_same_rows(T.trips_hourly_pickups(spark, d), T.TRIPS_HOURLY_PICKUPS_SQL, d)
