@@ -126,6 +126,14 @@ def epoch_seconds_to_timestamp(c: str | Column) -> Column:
     return F.when(c.rlike(r"^[0-9]+$"), F.timestamp_seconds(c.try_cast("bigint")))
 
 
+def epoch_seconds_to_utc_date(c: str | Column) -> Column:
+    """The UTC calendar date of text epoch seconds, whatever the session time zone;
+    text that is not all decimal digits gives null."""
+    c = col_of(c)
+    days = F.floor(c.try_cast("bigint") / F.lit(86400)).cast("int")
+    return F.when(c.rlike(r"^[0-9]+$"), F.date_from_unix_date(days))
+
+
 SHARES_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StructType
 
-from fathom.functions.scalars import epoch_seconds_to_timestamp
+from fathom.functions.scalars import epoch_seconds_to_utc_date
 from fathom.operators.upsert import latest_by_key
 from fathom.plans.brokerage import position_is_valid, positions_table, valid_positions
 from fathom.plans.reviews import PARSED_DATE_SQL, prepare
@@ -151,8 +151,8 @@ def start_daily_counts(spark: SparkSession, data_dir: str, paths: StreamPaths,
     """Running count and rating sum per event-time UTC day and movie; late rows fold in."""
     stream = table_stream(spark, data_dir, "ratings", _schema(spark, data_dir, "ratings"),
                           files_per_batch)
-    timed = stream.withColumn("t", epoch_seconds_to_timestamp("timestamp")).where(F.col("t").isNotNull())
-    running = (timed.groupBy(F.to_date("t").alias("day"), "movieId")
+    timed = stream.withColumn("day", epoch_seconds_to_utc_date("timestamp")).where(F.col("day").isNotNull())
+    running = (timed.groupBy("day", "movieId")
                .agg(F.count(F.lit(1)).alias("ratings"), F.count("rating").alias("rated"),
                     F.sum("rating").alias("rating_sum")))
 
