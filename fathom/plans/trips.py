@@ -90,10 +90,18 @@ FROM trips GROUP BY 1
 def trips_hourly_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per base and hour of day (from ``pickup_time`` as ``M/d/yyyy H:mm:ss``),
     with the mean fare over trips that carry one; unparsable times are left out."""
-    df = trips(spark, data_dir).select(
-        "base", F.try_to_timestamp("pickup_time", F.lit("M/d/yyyy H:mm:ss")).alias("t"), "fare")
-    return (df.where(F.col("t").isNotNull())
-              .groupBy("base", F.hour("t").alias("hour"))
+    # Date and clock time are checked and read from the text itself, so no
+    # session time zone or daylight-saving gap can drop or move a pickup.
+    shape = r"^(\d{1,2}/\d{1,2}/\d{4}) (\d{1,2}):(\d{2}):(\d{2})$"
+    t = F.col("pickup_time")
+    hour = F.regexp_extract(t, shape, 2).try_cast("int")
+    valid = (t.rlike(shape)
+             & F.try_to_date(F.regexp_extract(t, shape, 1), "M/d/yyyy").isNotNull()
+             & (hour < 24) & (F.regexp_extract(t, shape, 3).try_cast("int") < 60)
+             & (F.regexp_extract(t, shape, 4).try_cast("int") < 60))
+    df = trips(spark, data_dir).select("base", valid.alias("ok"), hour.alias("hour"), "fare")
+    return (df.where("ok")
+              .groupBy("base", "hour")
               .agg(F.count(F.lit(1)).alias("pickups"), F.count("fare").alias("fares"),
                    F.avg("fare").alias("mean_fare")))
 
