@@ -231,6 +231,21 @@ def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_counts_of(per_doc, vocabulary_of(per_doc)).drop("documents")
 
 
+def review_airline_terms(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The ``top`` most frequent cleaned terms of each airline's reviews, ranked by
+    occurrences descending, then term; ``row_number() <= top`` keeps only each
+    task's leaders per airline before the shuffle."""
+    df = reviews(spark, data_dir)
+    # Words are counted per (term, review) first, so the join to the airline
+    # moves one row per distinct term of a review rather than every word.
+    per_airline = (term_doc_counts(df).join(df.select("id", "airline"), "id")
+                   .groupBy("airline", "term").agg(F.sum("n").alias("occurrences")))
+    ranked = Window.partitionBy("airline").orderBy(F.col("occurrences").desc(), F.col("term").asc())
+    return (per_airline.withColumn("term_rank", F.row_number().over(ranked))
+                       .where(F.col("term_rank") <= top)
+                       .select("airline", F.col("term_rank").cast("int"), "term", "occurrences"))
+
+
 def review_hashed_terms(spark: SparkSession, data_dir: str, buckets: int = HASH_BUCKETS) -> DataFrame:
     """Per review, word counts in ``buckets`` hashed buckets (Murmur3 of the term)."""
     rows = _word_rows(reviews(spark, data_dir))
@@ -268,6 +283,13 @@ REVIEW_TERM_COUNTS_SQL = "WITH " + _words_sql() + """
 SELECT cw.id, cw.term, vocab.term_index, count(*) AS count FROM cw JOIN vocab ON cw.term = vocab.term
 GROUP BY cw.id, cw.term, vocab.term_index"""
 
+REVIEW_AIRLINE_TERMS_SQL = "WITH " + _words_sql() + """,
+pa AS (SELECT a.airline, cw.term, count(*) AS occurrences FROM cw JOIN airline_reviews a ON cw.id = a.id
+       GROUP BY a.airline, cw.term)
+SELECT airline, CAST(term_rank AS INTEGER) AS term_rank, term, occurrences FROM (
+  SELECT *, row_number() OVER (PARTITION BY airline ORDER BY occurrences DESC, term ASC) AS term_rank FROM pa)
+WHERE term_rank <= 10"""
+
 REVIEW_TF_IDF_SQL = "WITH " + _words_sql() + """
 SELECT cw.id, cw.term, vocab.term_index, count(*) AS count,
        count(*) * ln(((SELECT count(*) FROM airline_reviews) + 1.0) / (vocab.documents + 1.0)) AS weight

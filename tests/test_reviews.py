@@ -67,3 +67,8 @@ def test_topics_and_mixtures(spark, small_dir):
 def test_recommendation_share_matches_sql(spark, mid_dir, odd_dir):
     for d in (mid_dir, odd_dir):
         assert_same_rows(R.review_recommendation_share(spark, d), R.REVIEW_RECOMMENDATION_SHARE_SQL, d)
+
+
+def test_airline_terms_match_sql(spark, mid_dir, odd_dir):
+    for d in (mid_dir, odd_dir):
+        assert_same_rows(R.review_airline_terms(spark, d), R.REVIEW_AIRLINE_TERMS_SQL, d)
