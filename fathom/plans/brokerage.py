@@ -356,7 +356,9 @@ def valid_positions(h: DataFrame) -> DataFrame:
 def positions_table(spark: SparkSession, path: str) -> LatestTable:
     """The positions table at ``path``: latest share count per (taxID, ticker)."""
     return LatestTable(spark, path, ["taxID", "ticker"], ["recorded_at", "shares"],
-                       ["kind", "shares", "recorded_at"])
+                       ["kind", "shares", "recorded_at"],
+                       schema="taxID string, ticker string, kind string, shares decimal(38,10), "
+                              "recorded_at timestamp_ntz")
 
 
 def holdings_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:

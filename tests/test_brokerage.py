@@ -59,3 +59,9 @@ def test_price_function_callable_from_sql(spark, mid_dir):
 def test_position_history_matches_sql(spark, mid_dir, odd_dir):
     for d in (mid_dir, odd_dir):
         assert_same_rows(B.holdings_position_history(spark, d), B.HOLDINGS_POSITION_HISTORY_SQL, d)
+
+
+def test_positions_table_reads_empty_before_first_merge(spark, tmp_path):
+    table = B.positions_table(spark, str(tmp_path / "none"))
+    empty = table.read()
+    assert empty.count() == 0 and empty.columns == ["taxID", "ticker", "kind", "shares", "recorded_at"]
