@@ -131,8 +131,7 @@ def fit(labelled: DataFrame, per_language: int = 600) -> ByteNetwork:
 
 
 def _predicted(shared):
-    schema = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])
-
+    """Add lang_pred and score to the columns of each batch, the last of which is `letters`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = shared.value
         tables = network.tables()
@@ -145,24 +144,28 @@ def _predicted(shared):
                 logs = network.window_scores(windows, tables) * filled[:, None]
                 total = np.stack([np.bincount(owner, logs[:, k], chunk.num_rows) for k in range(len(names) - 1)], 1)
                 chance = np.exp(_log_softmax(total / np.maximum(1, np.diff(bounds))[:, None]))
-                letters = ta.column(chunk, "letters").to_numpy(zero_copy_only=False).astype(bool)
+                letters = chunk.columns[-1].to_numpy(zero_copy_only=False).astype(bool)
                 best = np.where(letters, chance.argmax(1), best)
                 score = np.where(letters, chance.max(1), 0.0)
             yield pa.RecordBatch.from_arrays(
-                [ta.column(chunk, "doc_id"), pa.array(names[best], pa.string()), pa.array(score)], schema=schema)
+                [*chunk.columns[:-1], pa.array(names[best], pa.string()), pa.array(score)],
+                names=[*chunk.schema.names[:-1], "lang_pred", "score"])
     return run
 
 
 def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """(doc_id, lang_pred, score) per row of `docs` (doc_id, text), from the text alone.
+    """`docs` with lang_pred and score, found from the column `text` alone.
 
     A null text, or one without a letter, is `und` with score 0. The score is the probability
-    of the language, averaged over the whole text.
+    of the language, averaged over the whole text. Columns of `docs` named lang_pred or score
+    are replaced; all others stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)
+    docs = docs.drop("lang_pred", "score")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     has_letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", has_letters.alias("letters"))
-            .mapInArrow(_predicted(shared), "doc_id long, lang_pred string, score double"))
+    return docs.select("*", has_letters.alias("has letters")).mapInArrow(
+        _predicted(shared), fields + ", lang_pred string, score double")
 
 
 def held_out(key: Column, folds: int, fold: int) -> Column:

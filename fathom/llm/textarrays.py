@@ -19,6 +19,8 @@ CHUNK_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+# All ASCII but letters and digits: for words without their punctuation.
+PUNCTUATION = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 _BYTE_CODE = np.random.default_rng(20240229).integers(1, 1 << 63, 256).astype(np.uint64)
@@ -112,9 +114,10 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return up[:size], down[:size]
 
 
-def words(texts: pa.Array) -> Words:
+def words(texts: pa.Array, apart: np.ndarray = _SPACE) -> Words:
+    """Words between the bytes that `apart` marks; by default white space."""
     data, offsets = text_bytes(texts)
-    inside = ~_SPACE[data]
+    inside = ~apart[data]
     start = inside.copy()
     start[1:] &= ~inside[:-1]
     firsts = offsets[:-1][offsets[:-1] < len(data)]
@@ -133,7 +136,7 @@ def shingles(w: Words, n: int) -> Iterator[np.ndarray]:
     A text of fewer words gives one hash of them all; one without words gives none.
     """
     h = w.hashes()
-    every = _runs(h, n)
+    every = runs(h, n)
     for first, last in zip(w.bounds[:-1].tolist(), w.bounds[1:].tolist()):
         if last - first >= n:
             own = every[first:last - n + 1]
@@ -143,10 +146,11 @@ def shingles(w: Words, n: int) -> Iterator[np.ndarray]:
             np.not_equal(own[1:], own[:-1], out=fresh[1:])
             yield own[fresh]
         else:
-            yield _runs(h[first:last], last - first) if last > first else h[:0]
+            yield runs(h[first:last], last - first) if last > first else h[:0]
 
 
-def _runs(h: np.ndarray, n: int) -> np.ndarray:
+def runs(h: np.ndarray, n: int) -> np.ndarray:
+    """The hash of the n words from each place on."""
     if len(h) < n:
         return h[:0]
     out = np.full(len(h) - n + 1, n, np.uint64)
