@@ -25,6 +25,7 @@ from fathom.session import Workspace
 MAGIC = b"\x1f\x8b\x08"
 READ_BYTES = 1 << 18
 SPLIT_BYTES = 16 << 20
+MOST_TASKS = 100_000
 LEAST_REVISIT_BYTES = 100
 
 
@@ -193,7 +194,8 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
     ranges = archives.select("path", "length", F.explode(F.sequence(
         F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes).cast("long"))).alias("start"))
     ranges = ranges.select("path", "start", F.least(F.col("start") + split_bytes, "length").alias("end"))
-    return ranges.repartition(F.col("path"), F.col("start")).mapInArrow(
+    tasks = min(ranges.count(), MOST_TASKS)
+    return ranges.repartition(max(1, tasks)).mapInArrow(
         _reader, "path string, offset long, warc map<string,string>, http map<string,string>, payload binary")
 
 
