@@ -107,8 +107,7 @@ def train_classes(texts: DataFrame, rounds: int = 3, sample_rows: int = 3000, ta
     with Workspace(spark, "language-model") as work:
         sample = work.table(
             texts.select("text").where("text is not null")
-            .where(F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000))
-            .repartition(tasks, F.xxhash64("text", F.lit(4))), "sample").repartition(tasks, F.xxhash64("text", F.lit(4)))
+            .where(F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000)), "sample").repartition(tasks)
         weights = np.zeros((FEATURE_CELLS, CLASSES), np.float32)
         for k in range(rounds):
             shared = spark.sparkContext.broadcast(weights)
