@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.llm import decontamination, jobs, language_id, ngram_join, sentencepiece, surrogates
+from fathom.llm.bitmaps import marked
 from fathom.session import Workspace
 
 LEAST_LANGUAGE_SCORE = 0.3
@@ -30,8 +31,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     """
     placed = docs.withColumn("own row", F.monotonically_increasing_id())
     groups = ngram_join.jaccard_groups(placed.select(F.col("own row").alias("doc_id"), "text"), n=5, same=80, of=100)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("own row"))
-    return placed.join(first, "own row").select(docs.columns)
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("own row"))
+    placed = marked(placed, "own row", others)
+    kept = placed.where("not marked").union(placed.where("marked").join(others, "own row", "left_anti").select(placed.columns))
+    return kept.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

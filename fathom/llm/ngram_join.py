@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathom.llm import textarrays as ta
+from fathom.llm.bitmaps import marked
 from fathom.llm.components import connected_components, name_components
 from fathom.session import Workspace
 
@@ -44,7 +45,7 @@ def _set_name(grams: np.ndarray) -> int:
 def _profiles(n: int):
     """Per text its set's name, size and part sizes; at the end the counts of the task."""
     schema = pa.schema([("doc_id", pa.int64()), ("set_id", pa.int64()), ("n_shingles", pa.int64()),
-                        ("parts", pa.list_(pa.int32())), ("slice", pa.int32()), ("counts", pa.binary())])
+                        ("parts", pa.list_(pa.int16())), ("slice", pa.int32()), ("counts", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SKETCH_CELLS, np.int32)
@@ -55,19 +56,19 @@ def _profiles(n: int):
                 sizes.append(len(grams))
                 cells.append(grams)
                 cuts = np.searchsorted(grams, _PIVOTS)
-                parts.append(np.diff(cuts, prepend=0, append=len(grams)).astype(np.int32))
+                parts.append(np.diff(cuts, prepend=0, append=len(grams)).clip(max=2**15 - 1).astype(np.int16))
             cell = (np.concatenate(cells) & np.uint64(SKETCH_CELLS - 1)).astype(np.int64)
             counts += np.bincount(cell, minlength=SKETCH_CELLS).astype(np.int32)
             rows = chunk.num_rows
             yield pa.RecordBatch.from_arrays(
                 [ta.column(chunk, "doc_id"), pa.array(names, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(parts, pa.list_(pa.int32())), pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())],
+                 pa.array(parts, pa.list_(pa.int16())), pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())],
                 schema=schema)
         slices = [counts[k:k + _SLICE] for k in range(0, SKETCH_CELLS, _SLICE)]
         used = [k for k, part in enumerate(slices) if part.any()]
         none = pa.nulls(len(used), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.nulls(len(used), pa.list_(pa.int32())), pa.array(used, pa.int32()),
+            [none, none, none, pa.nulls(len(used), pa.list_(pa.int16())), pa.array(used, pa.int32()),
              pa.array([slices[k].tobytes() for k in used], pa.binary())], schema=schema)
     return run
 
@@ -142,7 +143,8 @@ def _members(n: int):
 
 def _possible(same: int, of: int) -> str:
     """SQL that is false where sizes or parts of sets a and b rule the similarity out."""
-    differ = " + ".join(f"abs(a.parts[{k}] - b.parts[{k}])" for k in range(_PARTS))
+    # Very large parts are recorded as 32767, which can only make two sets look more alike.
+    differ = " + ".join(f"abs(cast(a.parts[{k}] as int) - b.parts[{k}])" for k in range(_PARTS))
     # They share (sizes - differ) / 2 at most, and are similar if of * shared >= same * union.
     return (f"{of} * least(a.size, b.size) >= {same} * greatest(a.size, b.size) and "
             f"{of + same} * (a.size + b.size - ({differ})) >= {2 * same} * (a.size + b.size)")
@@ -185,7 +187,7 @@ def jaccard_groups(docs: DataFrame, n: int = 3, same: int = 90, of: int = 100) -
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     with Workspace(spark, "ngram-join") as work:
         profiles = work.table(docs.mapInArrow(
-            _profiles(n), "doc_id long, set_id long, n_shingles long, parts array<int>, slice int, counts binary"),
+            _profiles(n), "doc_id long, set_id long, n_shingles long, parts array<smallint>, slice int, counts binary"),
             "profiles")
         shared = spark.sparkContext.broadcast(_frequencies(profiles))
         listed = work.table(docs.select("text").mapInArrow(
@@ -196,7 +198,8 @@ def jaccard_groups(docs: DataFrame, n: int = 3, same: int = 90, of: int = 100) -
                                 F.min("doc_id").alias("doc_id")), "sizes")
         hubs = work.table(listed.groupBy("gram").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top"))
                           .where("hub <> top").drop("top"), "hubs")
-        listed = work.table(listed.join(hubs, "gram").distinct().join(sizes.drop("doc_id"), "set_id"), "shared")
+        repeated = marked(listed, "gram", hubs).where("marked").drop("marked")
+        listed = work.table(repeated.join(hubs, "gram").distinct().join(sizes.drop("doc_id"), "set_id"), "shared")
 
         def linked(near: DataFrame) -> DataFrame:
             """The pairs (a, b) of `near` that are similar, by their whole sets."""
@@ -204,7 +207,7 @@ def jaccard_groups(docs: DataFrame, n: int = 3, same: int = 90, of: int = 100) -
             needed = near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct()
             one_each = work.table(sizes.join(needed, "set_id").select("doc_id", "set_id"), "needed")
             sets = work.table(
-                docs.join(one_each, "doc_id").select("text").mapInArrow(_members(n), "set_id long, grams binary")
+                marked(docs, "doc_id", one_each).where("marked").select("text").mapInArrow(_members(n), "set_id long, grams binary")
                 .join(one_each.select("set_id"), "set_id").dropDuplicates(["set_id"]), "sets")
             a = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("of_a"))
             b = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("of_b"))
