@@ -9,8 +9,9 @@ short. The steps:
    a table of fixed size. A shared cell can only make an n-gram look more frequent, which
    changes the order and never the result.
 2. List each set under the n-grams of its prefix, and drop n-grams that list one set only.
-3. Compare each set with one hub for each of its n-grams, and join what is linked. A large
-   group of near copies becomes one component after work in proportion to its size.
+3. Compare each set with one hub for each of its n-grams, and join what is linked; repeat with
+   other hubs. A large group of near copies becomes one component, or nearly so, after work in
+   proportion to its size.
 4. Compare the pairs left that share a prefix n-gram but not a component.
 
 Before two sets are compared in full, three bounds must leave the similarity possible: their
@@ -35,6 +36,7 @@ from fathom.session import Workspace
 SKETCH_CELLS = 1 << 20
 _SLICE = 1 << 14
 _PARTS = 16
+HUB_TURNS = 4
 
 
 def _set_name(grams: np.ndarray) -> int:
@@ -214,23 +216,32 @@ def jaccard_groups(docs: DataFrame, n: int = 3, same: int = 90, of: int = 100) -
             return work.table(near.join(a, "a").join(b, "b").select("a", "b", "of_a", "of_b")
                               .mapInArrow(_similar(same, of), "a long, b long"), "linked")
 
-        to_hubs = linked(
-            listed.where("set_id <> hub").select("set_id", "hub", "size", "parts").distinct().alias("a")
-            .join(sizes.alias("b"), F.expr(f"a.hub = b.set_id and {_possible(same, of)}"))
-            .select(F.col("a.set_id").alias("a"), F.col("a.hub").alias("b")))
-        roots = connected_components(to_hubs, work)
-        listed = work.table(
-            listed.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-            .withColumn("root", F.coalesce("root", "set_id"))
-            .join(roots.select(F.col("node").alias("hub"), F.col("root").alias("main")), "hub", "left")
-            .withColumn("main", F.coalesce("main", "hub")), "shared")
+        listed = listed.drop("hub").withColumn("root", F.col("set_id"))
+        links = spark.createDataFrame([], "a long, b long")
+        for turn in range(HUB_TURNS):
+            member = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "root", "size", "parts")
+            hubs = work.table(
+                listed.groupBy("gram").agg(F.min(member).alias("hub"), F.min("root").alias("low"), F.max("root").alias("high"))
+                .where("low <> high").select("gram", "hub.*").drop("order"), "hubs")
+            pairs = (listed.alias("a").join(hubs.alias("b"), F.expr(
+                f"a.gram = b.gram and a.root <> b.root and {_possible(same, of)}"))
+                .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")))
+            links = work.table(links.union(linked(pairs)), "links")
+            roots = connected_components(links, work).withColumnRenamed("node", "set_id").withColumnRenamed("root", "new")
+            hub_roots = hubs.select("gram", F.col("set_id").alias("hub"))
+            listed = work.table(
+                listed.join(hub_roots, "gram").join(roots, "set_id", "left").withColumn("root", F.coalesce("new", "set_id")).drop("new")
+                .join(roots.select(F.col("set_id").alias("hub"), "new"), "hub", "left")
+                .withColumn("main", F.coalesce("new", "hub")).drop("new", "hub"), "shared")
+            if turn < HUB_TURNS - 1:
+                listed = listed.drop("main")
         others = linked(
             listed.where("root <> main").alias("a").join(listed.alias("b"), F.expr(
                 "a.gram = b.gram and a.root <> b.root and (a.set_id < b.set_id or b.root = b.main) and "
                 f"{_in_place(same, of)} and {_possible(same, of)}"))
             .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")))
         named = name_components(sizes.select(F.col("set_id").alias("node"), F.col("doc_id").alias("id")),
-                                to_hubs.union(others), work).withColumnRenamed("node", "set_id")
+                                links.union(others), work).withColumnRenamed("node", "set_id")
         return work.table(
             rows.join(named, "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")),
