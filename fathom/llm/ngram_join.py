@@ -36,7 +36,7 @@ from fathom.session import Workspace
 SKETCH_CELLS = 1 << 20
 _SLICE = 1 << 14
 _PARTS = 16
-HUB_TURNS = 4
+HUB_TURNS = 2
 
 
 def _set_name(grams: np.ndarray) -> int:
