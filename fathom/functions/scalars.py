@@ -123,7 +123,7 @@ def clean_code(c: str | Column) -> Column:
 def epoch_seconds_to_timestamp(c: str | Column) -> Column:
     """Text of decimal digits as seconds after 1970-01-01 UTC; other text gives null."""
     c = col_of(c)
-    return F.when(c.rlike(r"^[0-9]+$"), F.timestamp_seconds(c.try_cast("bigint")))
+    return F.when(c.rlike(r"\A[0-9]+\z"), F.timestamp_seconds(c.try_cast("bigint")))
 
 
 def epoch_seconds_to_utc_date(c: str | Column) -> Column:
@@ -131,7 +131,7 @@ def epoch_seconds_to_utc_date(c: str | Column) -> Column:
     text that is not all decimal digits gives null."""
     c = col_of(c)
     days = F.floor(c.try_cast("bigint") / F.lit(86400)).cast("int")
-    return F.when(c.rlike(r"^[0-9]+$"), F.date_from_unix_date(days))
+    return F.when(c.rlike(r"\A[0-9]+\z"), F.date_from_unix_date(days))
 
 
 SHARES_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"

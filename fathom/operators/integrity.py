@@ -48,6 +48,13 @@ def reasons_column(rules: Sequence[tuple[str, Column]]) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.array(*tags), lambda x: x.isNotNull())))
 
 
+def _cut(keys: DataFrame) -> DataFrame:
+    """Checkpoint aggregated keys, so that a join on them shuffles both sides afresh:
+    only then can adaptive execution split the rows of a hot key over several tasks."""
+    ensure_context_checkpoint_dir(keys.sparkSession)
+    return keys.checkpoint(eager=True)
+
+
 def flag_repeated(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add boolean ``flag``: the (non-null) key occurs on more than one row.
 
@@ -60,6 +67,7 @@ def flag_repeated(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
         not_null = not_null & F.col(k).isNotNull()
     repeated = (df.where(not_null).groupBy(*keys).count()
                   .where(F.col("count") > 1).select(*keys).withColumn(flag, F.lit(True)))
+    repeated = _cut(repeated)
     return (df.join(repeated, list(keys), "left")
               .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
@@ -68,6 +76,7 @@ def flag_known(df: DataFrame, key: str, parent: DataFrame, parent_key: str, flag
     """Add boolean ``flag``: ``key`` equals some non-null ``parent_key`` value."""
     keys = (parent.where(F.col(parent_key).isNotNull()).select(F.col(parent_key).alias(key))
                   .distinct().withColumn(flag, F.lit(True)))
+    keys = _cut(keys)
     return (df.join(keys, key, "left")
               .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
@@ -105,10 +114,10 @@ def check_primary_key(df: DataFrame, table: str, key_value: Column) -> DataFrame
 def check_unique(df: DataFrame, col: str, carry: str, carry_name: str) -> DataFrame:
     """Non-null values of ``col`` held by more than one row, with the sorted
     ``carry`` values of those rows."""
-    return (df.where(F.col(col).isNotNull()).groupBy(col)
-              .agg(F.count(F.lit(1)).alias("rows"),
-                   F.array_sort(F.collect_list(carry)).alias(carry_name))
-              .where(F.col("rows") > 1))
+    held = df.where(F.col(col).isNotNull())
+    repeated = held.groupBy(col).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+    return (held.join(repeated, col).groupBy(col, "rows")
+                .agg(F.array_sort(F.collect_list(carry)).alias(carry_name)))
 
 
 def check_foreign_key(child: DataFrame, key: str, parent: DataFrame, parent_key: str,

@@ -218,13 +218,18 @@ def quantile_columns(long: DataFrame, probs: Sequence[float], names: Sequence[st
              .toDF("column", *names))
 
 
+def named_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row (column) per name, to join figures to that columns without values lack."""
+    return df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str],
                      probs: Sequence[float] = QUARTILES,
                      quantile_names: Sequence[str] = ("q25", "q50", "q75")) -> DataFrame:
     """Count, mean, sample standard deviation, min, exact quartiles and max per column.
 
     NaN counts as missing. ``stddev`` is null when a column has fewer than two
-    values. Output has one row per input column that has values.
+    values. Output has one row per input column; one without values has n = 0.
     """
     long = to_long(df, cols).where(F.col("value").isNotNull())
     moments = long.groupBy("column").agg(
@@ -234,7 +239,8 @@ def describe_numeric(df: DataFrame, cols: Sequence[str],
         F.min("value").alias("min"),
         F.max("value").alias("max"))
     qs = quantile_columns(long, probs, quantile_names)
-    out = (moments.join(qs, "column", "left")
+    out = (named_columns(df, cols).join(moments, "column", "left").fillna(0, ["n"])
+                  .join(qs, "column", "left")
                   .withColumn("stddev", F.when(F.col("n") >= 2, F.col("stddev"))))
     return out.select("column", "n", "mean", "stddev", "min", *quantile_names, "max")
 

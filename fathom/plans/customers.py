@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from fathom.operators.metrics import within_cluster_sse
 from fathom.operators.stats import describe_numeric, to_long
 from fathom.session import ensure_context_checkpoint_dir, scratch_path
-from fathom.sources.tables import read_table
+from fathom.sources.tables import read_table, table_version
 
 PROFILE = ["Age", "MaritalStatus", "IncomeRange", "Gender", "TotalChildren", "ChildrenAtHome",
            "Education", "Occupation", "HomeOwner", "Cars"]
 SEGMENTS = 5
 
-_FITS: dict[tuple[str, str], KMeansModel] = {}
+_FITS: dict[tuple[str, str, str], KMeansModel] = {}
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_model(spark: SparkSession, data_dir: str) -> KMeansModel:
     """k-means (k = 5, seed 0, squared Euclidean) fitted to the model rows, run to convergence."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir, "customer_profiles"))
     if key not in _FITS:
         rows = model_rows(spark, data_dir).select("features").persist(StorageLevel.MEMORY_AND_DISK)
         _FITS[key] = KMeans(k=SEGMENTS, seed=0, maxIter=200, tol=1e-7,

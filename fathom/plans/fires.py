@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fathom.functions.scalars import equal_width_bin, is_present, nan_to_null, right_closed_bins
 from fathom.operators.clean import filter_bounds
 from fathom.operators.ordering import row_index
-from fathom.operators.stats import exact_quantiles_long, to_long
+from fathom.operators.stats import exact_quantiles_long, named_columns, to_long
 from fathom.sources.tables import read_table
 
 MEASURES = ["FFMC", "DMC", "DC", "ISI", "temp", "RH", "wind", "rain", "area"]
@@ -236,12 +236,13 @@ def fire_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     v = F.col("value")
     inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
     # One row per measure on the quartile side: a fixed, small broadcast.
-    return (long.join(F.broadcast(q), "column")
+    boxes = (long.join(F.broadcast(q), "column")
                 .groupBy("column", "q1", "median", "q3")
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.min(F.when(inside, v)).alias("lower_whisker"),
                      F.max(F.when(inside, v)).alias("upper_whisker"),
-                     F.count_if(~inside).alias("outliers"))
+                     F.count_if(~inside).alias("outliers")))
+    return (named_columns(long, MEASURES).join(boxes, "column", "left").fillna(0, ["n", "outliers"])
                 .select("column", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker",
                         "outliers"))
 

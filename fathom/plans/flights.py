@@ -27,7 +27,7 @@ from fathom.operators.stats import describe_numeric, distinct_counts, grouped_ex
 from fathom.operators.tuning import cv_search, grid, holdout_search
 from fathom.session import ensure_context_checkpoint_dir
 from fathom.sources.files import csv_scan_checked
-from fathom.sources.tables import read_table
+from fathom.sources.tables import read_table, table_version
 
 FLIGHT_COLUMNS = ["flight_id", "DayofMonth", "DayOfWeek", "Carrier", "OriginAirportID",
                   "DestAirportID", "DepDelay", "ArrDelay"]
@@ -508,7 +508,7 @@ def _remembered(search):
     """Keep a search's result for the session and data folder, so reports that
     compare tuned models reuse the fits of the tuning jobs."""
     def run(spark: SparkSession, data_dir: str, **options):
-        key = (spark.sparkContext.applicationId, data_dir, search.__name__,
+        key = (spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir, "flights"), search.__name__,
                tuple(sorted(options.items())))
         if key not in _SEARCHES:
             _SEARCHES[key] = search(spark, data_dir, **options)

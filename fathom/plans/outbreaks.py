@@ -8,7 +8,7 @@ counts per report date across the offices that report them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.operators.reshape import melt, melt_prefix, melt_split, side_by_side
@@ -119,3 +119,24 @@ FROM (SELECT * FROM (SELECT * EXCLUDE (office) FROM outbreak_counts)
 WHERE value IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+def outbreak_cumulative_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running totals of cases and deaths per region, in order of the report date.
+
+    Bulletins are totalled by region and date first, so each running window has one
+    row per date. Missing counts add nothing; bulletins without a real date are left out.
+    """
+    df = bulletins(spark, data_dir)
+    regions = [c.removeprefix("Cases_") for c in df.columns if c.startswith("Cases_")]
+    count = lambda c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))
+    daily = (df.where(F.col("Date").rlike(r"\A\d{1,2}/\d{1,2}/\d{4}\z"))
+             .withColumn("report_date", F.try_to_date("Date", "M/d/yyyy")).where("report_date is not null")
+             .groupBy("report_date").agg(*[F.sum(count(f"{kind}_{r}")).alias(f"{kind}_{r}")
+                                           for r in regions for kind in ("Cases", "Deaths")]))
+    rows = daily.select("report_date", F.explode(F.array(*[
+        F.struct(F.lit(r).alias("region"), F.col(f"Cases_{r}").alias("cases"), F.col(f"Deaths_{r}").alias("deaths"))
+        for r in regions])).alias("v")).select("report_date", "v.*")
+    so_far = Window.partitionBy("region").orderBy("report_date").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select("region", "report_date", F.sum("cases").over(so_far).alias("cumulative_cases"),
+                       F.sum("deaths").over(so_far).alias("cumulative_deaths"))

@@ -23,7 +23,7 @@ from fathom.functions.text import (STOP_WORDS, clean_tokens, clean_word, is_cont
                                   review_text, simple_tokens)
 from fathom.session import ensure_context_checkpoint_dir, scratch_path
 from fathom.sources.files import csv_sink
-from fathom.sources.tables import read_table
+from fathom.sources.tables import read_table, table_version
 
 VOCAB_SIZE = 1000
 HASH_BUCKETS = 20
@@ -34,7 +34,7 @@ REPORT_AIRLINES = ["Aurora Skyways", "Bellmont Air", "Cinderhawk Airlines", "Dov
                    "Estrada Wings"]
 SEARCH_DEFAULTS = {"airline": "Aurora Skyways", "phrase": "delay", "since": "2015-01-01"}
 
-_TOPIC_FITS: dict[tuple[str, str], tuple[LDAModel, list[str]]] = {}
+_TOPIC_FITS: dict[tuple[str, str, str], tuple[LDAModel, list[str]]] = {}
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,7 +311,7 @@ def topic_model(spark: SparkSession, data_dir: str) -> tuple[LDAModel, list[str]
     The model is saved below the shared checkpoint folder and kept for the
     session, so document scoring reuses the same fit.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir, "airline_reviews"))
     if key not in _TOPIC_FITS:
         ensure_context_checkpoint_dir(spark)
         df = reviews(spark, data_dir)

@@ -45,3 +45,11 @@ def sql_over_view(df: DataFrame, view: str, sql: str, args: dict | None = None)
 def literal_table(spark: SparkSession, rows: list, schema: str) -> DataFrame:
     """A small table from literal rows and a DDL schema."""
     return spark.createDataFrame(rows, schema)
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Names, sizes and times of a table's files: another value once the table has changed."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = store.listStatus(path) if store.exists(path) else []
+    return ";".join(sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files))

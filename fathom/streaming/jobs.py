@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StructType
@@ -209,6 +209,11 @@ def holdings_stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
         "taxID", "ticker", "kind", "shares", "recorded_at")
 
 
+def _hour_of(name: str) -> Column:
+    """The full hour of a time without zone, whatever the session's zone."""
+    return F.expr(f"{name} - make_dt_interval(0, 0, extract(minute from {name}), extract(second from {name}))")
+
+
 def start_ticker_activity(spark: SparkSession, data_dir: str, paths: StreamPaths,
                           files_per_batch: int | None = None,
                           processing_time: str | None = None) -> StreamingQuery:
@@ -217,7 +222,7 @@ def start_ticker_activity(spark: SparkSession, data_dir: str, paths: StreamPaths
                           files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        partial = (batch.groupBy("ticker", F.date_trunc("hour", "recorded_at").alias("hour"), "taxID")
+        partial = (batch.groupBy("ticker", _hour_of("recorded_at").alias("hour"), "taxID")
                         .agg(F.count(F.lit(1)).alias("rows")))
         _write_partition(partial, paths.output, batch_id)
 
