@@ -198,8 +198,7 @@ def jaccard_groups(docs: DataFrame, n: int = 3, same: int = 90, of: int = 100) -
         sizes = work.table(rows.where("set_id is not null").groupBy("set_id")
                            .agg(F.first("n_shingles").alias("size"), F.first("parts").alias("parts"),
                                 F.min("doc_id").alias("doc_id")), "sizes")
-        hubs = work.table(listed.groupBy("gram").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top"))
-                          .where("hub <> top").drop("top"), "hubs")
+        hubs = work.table(listed.groupBy("gram").count().where("count > 1").select("gram"), "hubs")
         repeated = marked(listed, "gram", hubs).where("marked").drop("marked")
         listed = work.table(repeated.join(hubs, "gram").distinct().join(sizes.drop("doc_id"), "set_id"), "shared")
 
@@ -216,13 +215,13 @@ def jaccard_groups(docs: DataFrame, n: int = 3, same: int = 90, of: int = 100) -
             return work.table(near.join(a, "a").join(b, "b").select("a", "b", "of_a", "of_b")
                               .mapInArrow(_similar(same, of), "a long, b long"), "linked")
 
-        listed = listed.drop("hub").withColumn("root", F.col("set_id"))
+        listed = listed.withColumn("root", F.col("set_id"))
         links = spark.createDataFrame([], "a long, b long")
         for turn in range(HUB_TURNS):
-            member = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "root", "size", "parts")
+            member = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "root")
             hubs = work.table(
                 listed.groupBy("gram").agg(F.min(member).alias("hub"), F.min("root").alias("low"), F.max("root").alias("high"))
-                .where("low <> high").select("gram", "hub.*").drop("order"), "hubs")
+                .where("low <> high").select("gram", "hub.set_id", "hub.root").join(sizes.drop("doc_id"), "set_id"), "hubs")
             pairs = (listed.alias("a").join(hubs.alias("b"), F.expr(
                 f"a.gram = b.gram and a.root <> b.root and {_possible(same, of)}"))
                 .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")))
