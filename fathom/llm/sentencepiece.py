@@ -18,6 +18,7 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from fathom.llm import textarrays as ta
 
 MARK = "▁"
-KEPT_WORDS = 500_000
+KEPT_WORDS = 1_000_000
 _NORMAL, _UNKNOWN, _USER, _BYTE = 1, 2, 4, 6
 
 
@@ -83,6 +84,11 @@ class PieceModel:
             # What merging never makes is no piece of a text.
             self.ids = {p: i for p, i in self.ids.items() if len(p) == 1 or p in self.halves}
 
+    @cached_property
+    def encoder(self) -> "Encoder":
+        """One encoder for all tasks of a Python worker, which share the words it knows."""
+        return Encoder(self)
+
     def _last_merge(self, piece: str) -> list[str]:
         """The two parts that merging joins last to make the piece, or more if it never does."""
         parts = [*piece]
@@ -125,7 +131,7 @@ def _word_pattern(pieces: list[str]) -> re.Pattern:
 
 
 class Encoder:
-    """Encodes marked words, keeping those met lately; one for each Python task."""
+    """Encodes marked words, keeping those met lately."""
 
     def __init__(self, model: PieceModel):
         self.model = model
@@ -133,9 +139,9 @@ class Encoder:
         self._survives: dict[tuple[int, int], bool] = {}
         self._spines: tuple[dict, dict] = ({}, {})
         self._words = _word_pattern(list(model.ids))
-        # The id of each piece, and None for what only ends a longer piece.
-        self._tails: dict[str, int | None] = {p[k:]: None for p in model.ids for k in range(1, len(p))}
-        self._tails.update(model.ids)
+        self._starts = {p[:k] for p in model.ids for k in range(1, len(p) + 1)}
+        self._reached: dict[str, tuple[str, list[tuple[int, int]]]] = {}
+        self._id_scores = {i: model.scores[p] for p, i in model.ids.items()}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers in one bytes object."""
@@ -152,65 +158,74 @@ class Encoder:
     def _learn(self, ordered: list[str]) -> None:
         """Depth-first pass over the trie of sorted words.
 
-        For each prefix of a word, `lasts` has the id and the start of the last piece on the
-        way to it; an id of -1 is a character that no piece covers.
+        For each prefix of a word, `lasts` and `begins` have the id and the start of the last
+        piece on the way to it; an id of -1 is a character that no piece covers.
         """
-        scores, lasts, before = [0.0], [(-1, 0)], ""
         step = self._surviving if self.model.merging else self._best
+        states, scores, lasts, begins, before = [""], [0.0], [-1], [0], ""
+        reached, begun = self._reached, self._begun
         for word in ordered:
+            word = word.replace(" ", MARK)
             shared = 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 shared += 1
-            del scores[shared + 1:], lasts[shared + 1:]
-            marked = word.replace(" ", MARK)
-            for end in range(shared + 1, len(word) + 1):
-                step(marked, end, scores, lasts)
+            del states[shared + 1:], scores[shared + 1:], lasts[shared + 1:], begins[shared + 1:]
+            state = states[-1]
+            for char in word[shared:]:
+                found = reached.get(state + char) or begun(state + char)
+                state = found[0]
+                states.append(state)
+                step(found[1], scores, lasts, begins)
             before = word
             path, end = [], len(word)
             while end:
-                piece, start = lasts[end]
-                path.append((piece, marked[start:end]))
+                start = begins[end]
+                path.append((lasts[end], start, end))
                 end = start
-            self.known[word] = self._as_ids(path[::-1])
+            self.known[word.replace(MARK, " ")] = self._as_ids(word, path[::-1])
 
-    def _best(self, word: str, end: int, scores: list[float], lasts: list[tuple[int, int]]) -> None:
-        best, last = scores[end - 1] + self.model.lowest, (-1, end - 1)
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            if piece not in self._tails:
-                break
-            if (own := self._tails[piece]) is not None:
-                score = scores[start] + self.model.scores[piece]
-                if score >= best or last[0] < 0:
-                    best, last = score, (own, start)
+    def _begun(self, read: str) -> tuple[str, list[tuple[int, int]]]:
+        """The longest end of `read` that begins a piece, and (id, length) of the pieces that end there.
+
+        The longest piece comes first. What was read before can't be part of any of them.
+        """
+        if len(self._reached) > 1_000_000:
+            self._reached.clear()
+        state = next((read[k:] for k in range(len(read)) if read[k:] in self._starts), "")
+        ends = [(self.model.ids[state[k:]], len(state) - k) for k in range(len(state)) if state[k:] in self.model.ids]
+        self._reached[read] = state, ends
+        return state, ends
+
+    def _best(self, ends: list[tuple[int, int]], scores: list[float], lasts: list[int], begins: list[int]) -> None:
+        end = len(scores)
+        best, last, begin = scores[-1] + self.model.lowest, -1, end - 1
+        for own, length in reversed(ends):
+            score = scores[end - length] + self._id_scores[own]
+            if score >= best or last < 0:
+                best, last, begin = score, own, end - length
         scores.append(best)
         lasts.append(last)
+        begins.append(begin)
 
-    def _surviving(self, word: str, end: int, scores: list[float], lasts: list[tuple[int, int]]) -> None:
-        tails, survives = self._tails, self._survives
-        ends = []
-        for start in range(end - 1, -1, -1):
-            own = tails.get(word[start:end], -1)
-            if own == -1:
-                break
-            if own is not None:
-                ends.append((own, start))
-        last = -1, end - 1
-        for own, start in reversed(ends):
-            pair = lasts[start][0], own
-            fits = survives.get(pair)
+    def _surviving(self, ends: list[tuple[int, int]], scores: list[float], lasts: list[int], begins: list[int]) -> None:
+        end, survives = len(lasts), self._survives
+        scores.append(0.0)
+        for own, length in ends:
+            left = lasts[end - length]
+            fits = survives.get((left, own))
             if fits is None:
                 if len(survives) > 1_000_000:
                     survives.clear()
-                left = self.model.pieces[pair[0]] if pair[0] >= 0 else ""
-                fits = survives[pair] = self._unmerged(left, word[start:end])
+                pieces = self.model.pieces
+                fits = survives[left, own] = self._unmerged(pieces[left] if left >= 0 else "", pieces[own])
             if fits:
-                last = own, start
-                break
-        scores.append(0.0)
-        lasts.append(last)
+                lasts.append(own)
+                begins.append(end - length)
+                return
+        lasts.append(-1)
+        begins.append(end - 1)
 
     def _unmerged(self, left: str, right: str) -> bool:
         """Whether two pieces side by side stay apart while letters are merged into them.
@@ -241,13 +256,13 @@ class Encoder:
             self._spines[side][piece] = found
         return found
 
-    def _as_ids(self, path: list[tuple[int, str]]) -> bytes:
+    def _as_ids(self, word: str, path: list[tuple[int, int, int]]) -> bytes:
         ids: list[int] = []
-        for own, piece in path:
+        for own, start, end in path:
             if own >= 0:
                 ids.append(own)
             elif self.model.byte_ids:
-                ids.extend(self.model.byte_ids[b] for b in piece.encode())
+                ids.extend(self.model.byte_ids[b] for b in word[start:end].encode())
             elif not ids or ids[-1] != self.model.unknown:
                 ids.append(self.model.unknown)
         return struct.pack(f"<{len(ids)}i", *ids)
@@ -275,7 +290,7 @@ def _texts_of(ids: Iterator[bytes], table: list[bytes], dummy_prefix: bool) -> l
 def _coded(shared, decode: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        encoder, table = Encoder(model), piece_bytes(model)
+        encoder, table = model.encoder, piece_bytes(model)
         for chunk in ta.chunks(batches):
             texts = ta.column(chunk, "text")
             ids = encoder.encode(texts.to_pylist())
