@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 from fathom.llm import textarrays as ta
 
-WORD_CELLS = 1 << 16
+WORD_CELLS = 1 << 20
 SOURCE_CELLS = 64
 SURE = 3.0
+PRIOR = 0.5
+DOUBT = 2.0
+PARTS = 4
 _KINDS = np.zeros(256, np.int8)  # 1 upper case, 2 digit, 3 symbol, 4 line end
 _KINDS[65:91] = 1
 _KINDS[48:58] = 2
@@ -33,22 +36,23 @@ _KINDS[10] = 4
 def views(chunk: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct word cells of each text, and a row of metadata figures for each."""
     w = ta.words(ta.column(chunk, "text"))
-    cells = (w.hashes() % np.uint64(WORD_CELLS)).astype(np.uint16)
+    cells = (w.hashes() % np.uint64(WORD_CELLS)).astype(np.uint32)
     words = [np.unique(cells[a:b]) for a, b in zip(w.bounds[:-1], w.bounds[1:])]
     _, offsets = ta.text_bytes(ta.column(chunk, "text"))
     n, sizes = chunk.num_rows, np.diff(offsets)
     kinds = _KINDS[w.data]
     counts = np.bincount(np.repeat(np.arange(n), sizes) * 5 + kinds, minlength=5 * n).reshape(n, 5)
     shares = np.sqrt(counts[:, 1:] / np.maximum(1, sizes)[:, None])
-    page = np.zeros((n, 8 + 2 * SOURCE_CELLS), np.float32)
+    page = np.zeros((n, 9 + 2 * SOURCE_CELLS), np.float32)
     page[:, 0], page[:, 1] = 1, np.log1p(sizes) / 10
     page[:, 2:6] = shares
     page[:, 6] = np.log1p(np.diff(w.bounds)) / 10
     page[:, 7] = sizes / np.maximum(1, np.diff(w.bounds)) / 10
+    page[:, 8] = np.log1p([len(own) for own in words]) / 10  # beside the number of words: how often they repeat
     for k, name in enumerate(("source", "lang")):
         values = ta.column(chunk, name).to_pylist()
         cell = [crc32(str(v).encode()) % SOURCE_CELLS for v in values]
-        page[np.arange(n), 8 + k * SOURCE_CELLS + np.array(cell)] = 1
+        page[np.arange(n), 9 + k * SOURCE_CELLS + np.array(cell)] = 1
     return words, page
 
 
@@ -65,33 +69,44 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None,
 
 @dataclass
 class WordView:
-    """Log-odds of each word cell, summed up by their mean and their extremes in a text."""
+    """Log-odds of each word cell, summed up by their mean and their extremes in a text.
+
+    A few words can make a long text a bad one, so the lowest odds count for themselves.
+    """
 
     odds: np.ndarray
     weights: np.ndarray
 
     @staticmethod
     def figures(odds: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
-        out = np.zeros((len(words), 4))
+        out = np.zeros((len(words), 6))
         out[:, 0] = 1
         for row, cells in zip(out, words):
             if len(cells):
                 own = np.sort(odds[cells])
-                row[1:] = own.mean(), own[:3].mean(), own[-3:].mean()
+                row[1:] = own.mean(), own[0], own[:2].mean(), own[:3].mean(), own[-3:].mean()
         return out
 
+    @staticmethod
+    def odds_of(words: list[np.ndarray], y: np.ndarray) -> np.ndarray:
+        """How much likelier each word cell is in a good text than in a bad one, as a logarithm.
+
+        Only what the counts make certain: a word met once or twice says nothing.
+        """
+        good = np.repeat(y, [len(c) for c in words])
+        cells = np.concatenate([*words, np.empty(0, np.uint32)])
+        counts = [np.bincount(cells[good == k], minlength=WORD_CELLS) + PRIOR for k in (0, 1)]
+        odds = np.log(counts[1] / (1 + (y == 1).sum())) - np.log(counts[0] / (1 + (y == 0).sum()))
+        return np.sign(odds) * np.maximum(0, np.abs(odds) - DOUBT * np.sqrt(1 / counts[0] + 1 / counts[1]))
+
     @classmethod
     def fit(cls, words: list[np.ndarray], y: np.ndarray) -> "WordView":
-        """The odds come from one half of the texts, the weights of their figures from the other."""
-        half = np.arange(len(y)) % 2 == 0
-        own = [words[i] for i in np.flatnonzero(half)]
-        good = np.repeat(y[half], [len(c) for c in own])
-        cells = np.concatenate([*own, np.empty(0, np.uint16)])
-        counts = [np.bincount(cells[good == k], minlength=WORD_CELLS) + 1.0 for k in (0, 1)]
-        odds = np.log(counts[1] / (2 + (y[half] == 1).sum())) - np.log(counts[0] / (2 + (y[half] == 0).sum()))
-        odds *= 1 - 1 / np.sqrt(counts[0] + counts[1] - 1)  # a word met once says little
-        rest = [words[i] for i in np.flatnonzero(~half)]
-        return cls(odds, fit_logistic(cls.figures(odds, rest), y[~half]))
+        """The weights come from texts whose own words had no part in the odds that they are told by."""
+        part, figures = np.arange(len(y)) % PARTS, np.zeros((len(y), 6))
+        for k in range(PARTS):
+            odds = cls.odds_of([words[i] for i in np.flatnonzero(part != k)], y[part != k])
+            figures[part == k] = cls.figures(odds, [words[i] for i in np.flatnonzero(part == k)])
+        return cls(cls.odds_of(words, y), fit_logistic(figures, y))
 
     def score(self, words: list[np.ndarray]) -> np.ndarray:
         return self.figures(self.odds, words) @ self.weights
@@ -110,8 +125,19 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(np.stack((both, by_words, by_page), 1), -30, 30)))
 
 
+def one_of_copies(words: list[np.ndarray]) -> np.ndarray:
+    """Places of texts to learn from: one of those whose four first words in a random order are equal.
+
+    Near copies mostly agree in them. Met often, they would make all their words look telling.
+    """
+    first = [np.sort(ta.mixed(own.astype(np.uint64)))[:4].tobytes() for own in words]
+    return np.sort(np.unique(np.array(first, object), return_index=True)[1])
+
+
 def co_train(words: list[np.ndarray], page: np.ndarray, y: np.ndarray, rounds: int = 3) -> QualityModel:
     """Fit both views; y is 1 for good, 0 for bad and -1 for unlabelled documents."""
+    kept = one_of_copies(words)
+    words, page, y = [words[i] for i in kept], page[kept], y[kept]
     order = np.arange(len(y))
     check = (y >= 0) & (order % 4 == 3)
     known = {"words": np.where(check, -1, y), "page": np.where(check, -1, y)}
@@ -130,7 +156,7 @@ def co_train(words: list[np.ndarray], page: np.ndarray, y: np.ndarray, rounds: i
     return QualityModel(by_words, by_page, fit_logistic(both, y[held]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = 8000, unlabelled_rows: int = 4000) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, unlabelled_rows: int = 4000) -> QualityModel:
     """Co-train on about so many labelled and unlabelled rows, drawn by their hash.
 
     `labels` has doc_id, quality and toxic; a document is good if it has quality and isn't
@@ -155,7 +181,7 @@ def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = 8000, unlabelle
     rows.sort(key=lambda r: (crc32(str(r["doc_id"]).encode()), r["words"]))
     if {0, 1} - {r["good"] for r in rows[::2]}:
         raise ValueError("co-training needs good and bad labelled documents")
-    return co_train([np.frombuffer(r["words"], np.uint16) for r in rows],
+    return co_train([np.frombuffer(r["words"], np.uint32) for r in rows],
                     np.stack([np.frombuffer(r["page"], np.float32) for r in rows]).astype(float), np.array([r["good"] for r in rows]))
 
 
