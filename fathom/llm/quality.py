@@ -125,19 +125,8 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(np.stack((both, by_words, by_page), 1), -30, 30)))
 
 
-def one_of_copies(words: list[np.ndarray]) -> np.ndarray:
-    """Places of texts to learn from: one of those whose four first words in a random order are equal.
-
-    Near copies mostly agree in them. Met often, they would make all their words look telling.
-    """
-    first = [np.sort(ta.mixed(own.astype(np.uint64)))[:4].tobytes() for own in words]
-    return np.sort(np.unique(np.array(first, object), return_index=True)[1])
-
-
 def co_train(words: list[np.ndarray], page: np.ndarray, y: np.ndarray, rounds: int = 3) -> QualityModel:
     """Fit both views; y is 1 for good, 0 for bad and -1 for unlabelled documents."""
-    kept = one_of_copies(words)
-    words, page, y = [words[i] for i in kept], page[kept], y[kept]
     order = np.arange(len(y))
     check = (y >= 0) & (order % 4 == 3)
     known = {"words": np.where(check, -1, y), "page": np.where(check, -1, y)}
@@ -174,11 +163,14 @@ def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, unlabel
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in ta.chunks(batches):
             words, page = views(chunk)
+            first = [own[:2].tobytes() for own in ta.shingles(ta.words(ta.column(chunk, "text")), 5)]
             yield pa.RecordBatch.from_arrays(
-                [ta.column(chunk, "doc_id"), ta.column(chunk, "good").cast(pa.int32()), pa.array([c.tobytes() for c in words], pa.binary()),
-                 pa.array([p.tobytes() for p in page], pa.binary())], names=["doc_id", "good", "words", "page"])
-    rows = known.unionByName(rest).mapInArrow(run, "doc_id long, good int, words binary, page binary").collect()
+                [pa.array(first, pa.binary()), ta.column(chunk, "doc_id"), ta.column(chunk, "good").cast(pa.int32()), pa.array([c.tobytes() for c in words], pa.binary()),
+                 pa.array([p.tobytes() for p in page], pa.binary())], names=["first", "doc_id", "good", "words", "page"])
+    rows = known.unionByName(rest).mapInArrow(run, "first binary, doc_id long, good int, words binary, page binary").collect()
     rows.sort(key=lambda r: (crc32(str(r["doc_id"]).encode()), r["words"]))
+    # Met often, near copies would make all their words look telling: learn from one of each group.
+    rows = list({bytes(r["first"]) or k: r for k, r in enumerate(rows)}.values())
     if {0, 1} - {r["good"] for r in rows[::2]}:
         raise ValueError("co-training needs good and bad labelled documents")
     return co_train([np.frombuffer(r["words"], np.uint32) for r in rows],
