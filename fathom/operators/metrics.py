@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml.evaluation import (BinaryClassificationEvaluator, MulticlassClassificationEvaluator,
                                    RegressionEvaluator)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -78,3 +78,9 @@ def within_cluster_sse(df: DataFrame, features: list[str], cluster: str = "clust
     for t in terms[1:]:
         total = total + t
     return df.groupBy(cluster).agg(F.count(F.lit(1)).alias("members"), total.alias("sse"))
+
+
+def publish_report(spark: SparkSession, job: str, figures: dict[str, float | None]) -> None:
+    """Offer the figures of a job as the temporary view `<job>_report` (metric, value)."""
+    rows = [(name, None if value is None else float(value)) for name, value in figures.items()]
+    spark.createDataFrame(rows, "metric string, value double").createOrReplaceTempView(f"{job}_report")

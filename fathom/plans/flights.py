@@ -394,11 +394,17 @@ def delay_regression_run(spark: SparkSession, data_dir: str, reg: float = 0.3,
 
 
 def flight_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ridge regression (L2 0.3, 10 iterations) of arrival delay; held-out predictions."""
+    """Ridge regression (L2 0.3, 10 iterations) of arrival delay; held-out predictions.
+
+    Their RMSE is in the view `flight_delay_regression_report`.
+    """
+    ensure_context_checkpoint_dir(spark)
     rows = model_rows(spark, data_dir)
     model = _ridge(0.3, 10).fit(rows.where(F.col("side") == "train"))
-    return model.transform(rows.where(F.col("side") == "test")).select(
-        "flight_id", "label", "prediction")
+    scored = model.transform(rows.where(F.col("side") == "test")).select(
+        "flight_id", "label", "prediction").checkpoint()
+    metrics.publish_report(spark, "flight_delay_regression", {"rmse": metrics.regression_rmse(scored)})
+    return scored
 
 
 def _rmse_of(model, rows: DataFrame) -> float:
@@ -425,7 +431,9 @@ def test_rmse_of(spark: SparkSession, data_dir: str, model) -> float:
 
 def flight_delay_regression_holdout_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge penalty and iteration cap chosen by one hold-out split of the training rows."""
-    return regression_holdout_search(spark, data_dir).table
+    found = regression_holdout_search(spark, data_dir)
+    metrics.publish_report(spark, "flight_delay_regression_holdout_tuning", {"rmse": test_rmse_of(spark, data_dir, found.best_model)})
+    return found.table
 
 
 def regression_cv_search(spark: SparkSession, data_dir: str, folds: int = 10):
@@ -439,13 +447,14 @@ def regression_cv_search(spark: SparkSession, data_dir: str, folds: int = 10):
 
 def flight_delay_regression_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge penalty and iteration cap chosen by 10-fold cross-validation."""
-    return regression_cv_search(spark, data_dir).table
+    found = regression_cv_search(spark, data_dir)
+    metrics.publish_report(spark, "flight_delay_regression_cv", {"rmse": test_rmse_of(spark, data_dir, found.best_model)})
+    return found.table
 
 
 def flight_prediction_grid(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Counts of test flights per (label bin, prediction bin) over the joint value range."""
-    ensure_context_checkpoint_dir(spark)
-    scored = flight_delay_regression(spark, data_dir).checkpoint(eager=True)
+    scored = flight_delay_regression(spark, data_dir)
     lo, hi = scored.agg(F.least(F.min("label"), F.min("prediction")),
                         F.greatest(F.max("label"), F.max("prediction"))).first()
     if lo is None:
@@ -546,7 +555,9 @@ def classifier_test_report(spark: SparkSession, data_dir: str, model) -> dict:
 
 def flight_late_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression tuned over penalty, threshold and iterations by hold-out ROC area."""
-    return threshold_search(spark, data_dir).table
+    found = threshold_search(spark, data_dir)
+    metrics.publish_report(spark, "flight_late_threshold_tuning", classifier_test_report(spark, data_dir, found.best_model))
+    return found.table
 
 
 @_remembered
@@ -563,7 +574,9 @@ def elastic_search(spark: SparkSession, data_dir: str):
 
 def flight_late_elastic_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression tuned over penalty, elastic-net mix and iterations by hold-out ROC area."""
-    return elastic_search(spark, data_dir).table
+    found = elastic_search(spark, data_dir)
+    metrics.publish_report(spark, "flight_late_elastic_tuning", classifier_test_report(spark, data_dir, found.best_model))
+    return found.table
 
 
 @_remembered
@@ -580,7 +593,9 @@ def logistic_cv_search(spark: SparkSession, data_dir: str, folds: int = 5):
 
 def flight_late_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 18-candidate elastic-net grid chosen by 5-fold cross-validated ROC area."""
-    return logistic_cv_search(spark, data_dir).table
+    found = logistic_cv_search(spark, data_dir)
+    metrics.publish_report(spark, "flight_late_logistic_cv", classifier_test_report(spark, data_dir, found.best_model))
+    return found.table
 
 
 def flight_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -629,4 +644,6 @@ def boosted_search(spark: SparkSession, data_dir: str, parallelism: int = 4):
 
 def flight_late_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees on day of month, origin and scaled departure delay, tuned by weighted F1."""
-    return boosted_search(spark, data_dir).table
+    found = boosted_search(spark, data_dir)
+    metrics.publish_report(spark, "flight_late_boosted_trees", classifier_test_report(spark, data_dir, found.best_model))
+    return found.table

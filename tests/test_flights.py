@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from fathom.plans import flights as FL
@@ -67,6 +68,12 @@ def test_regression_beats_mean_and_matches_least_squares(spark, mid_dir):
     assert abs(run.test_rmse - ols) / ols < 0.05
 
 
+def test_regression_reports_its_test_error(spark, small_dir):
+    rows = FL.flight_delay_regression(spark, small_dir).collect()
+    report = {r.metric: r.value for r in spark.table("flight_delay_regression_report").collect()}
+    assert report == {"rmse": pytest.approx((sum((r.label - r.prediction) ** 2 for r in rows) / len(rows)) ** 0.5)}
+
+
 def test_confusion_metrics_from_counts(spark):
     # TP 3, FP 1, TN 5, FN 2
     rows = [(1.0, 1.0)] * 3 + [(0.0, 1.0)] + [(0.0, 0.0)] * 5 + [(1.0, 0.0)] * 2

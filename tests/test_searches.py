@@ -14,6 +14,10 @@ def _one_best(rows, score, higher):
     assert best[0] == first
 
 
+def _report(spark, job):
+    return {r.metric: r.value for r in spark.table(f"{job}_report").collect()}
+
+
 def test_threshold_search_ties_go_to_first(spark, small_dir):
     rows = FL.flight_late_threshold_tuning(spark, small_dir).collect()
     assert len(rows) == 12
@@ -21,6 +25,20 @@ def test_threshold_search_ties_go_to_first(spark, small_dir):
     by = {(r.regParam, r.threshold, r.maxIter): r.validation_auc for r in rows}
     for (reg, thr, it), auc in by.items():
         assert abs(auc - by[(reg, 0.30, it)]) < 1e-12
+    report = _report(spark, "flight_late_threshold_tuning")
+    assert set(report) == {"precision", "recall", "weighted_f1", "roc_area"}
+    assert 0.5 < report["roc_area"] <= 1
+
+
+def test_elastic_and_regression_searches_report_on_test_rows(spark, small_dir):
+    rows = FL.flight_late_elastic_tuning(spark, small_dir).collect()
+    assert len(rows) == 18
+    _one_best(rows, "validation_auc", True)
+    assert 0.5 < _report(spark, "flight_late_elastic_tuning")["roc_area"] <= 1
+    rows = FL.flight_delay_regression_cv(spark, small_dir).collect()
+    assert len(rows) == 4
+    _one_best(rows, "mean_rmse", False)
+    assert _report(spark, "flight_delay_regression_cv")["rmse"] > 0
 
 
 def test_logistic_cv_and_comparison(spark, small_dir):
@@ -56,3 +74,7 @@ def test_als_searches_never_nan(spark, small_dir):
     imp = M.movie_als_implicit(spark, small_dir).collect()
     assert len(imp) == 24
     _one_best(imp, "validation_rmse", False)
+    assert 0 < _report(spark, "movie_als_explicit_tuning")["coverage"] <= 1
+    assert _report(spark, "movie_als_cv_tuning")["rmse"] > 0
+    scores = spark.table("movie_als_implicit_scores")
+    assert scores.columns == ["userId", "movieId", "title", "trueLabel", "preference"] and scores.count() > 0
