@@ -119,7 +119,7 @@ def _member(read, position: int) -> tuple[bytes, int] | None:
 def _next_magic(read, position: int, end: int) -> int | None:
     """Where the next gzip magic number before `end` starts."""
     while position < end:
-        data = read(position, READ_BYTES)
+        data = read(position, READ_BYTES, len(MAGIC))
         if (k := data.find(MAGIC)) >= 0:
             return position + k if position + k < end else None
         if len(data) < len(MAGIC):
@@ -132,8 +132,9 @@ def records_in_range(file, start: int, end: int) -> Iterator[tuple[int, bytes]]:
     """(offset, bytes) of the records that start in start:end of an open archive."""
     kept: list = [0, b""]
 
-    def read(at: int, size: int) -> bytes:
-        if not kept[0] <= at < kept[0] + len(kept[1]):
+    def read(at: int, size: int, least: int = 1) -> bytes:
+        """Bytes from `at` on; fewer than `least` only at the end of the file."""
+        if not kept[0] <= at <= kept[0] + len(kept[1]) - least:
             file.seek(at)
             kept[:] = at, file.read(size)
         return kept[1][at - kept[0]:]

@@ -82,6 +82,19 @@ def test_every_record_is_read_in_one_range():
         assert found == records
 
 
+def test_records_after_a_long_member_are_read():
+    import zlib
+    noise = random.Random(8)
+    records = [warc._record(i, "u", noise.randbytes(size), "d", None, size, "2024-01-01T00:00:00Z") for i, size in enumerate((900_000, 50, 700_000, 50))]
+    members = []
+    for record in records:
+        packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+        members.append(packer.compress(record) + packer.flush())
+    data = b"".join(members)
+    for start in (1, 1000, 300_000):
+        assert [r for _, r in warc.records_in_range(io.BytesIO(data), start, len(data))] == records[1:]
+
+
 def test_leaks_with_few_edits(spark):
     rng = random.Random(2)
     items = [" ".join(rng.choices(WORDS, k=30)) for _ in range(5)]
