@@ -45,11 +45,12 @@ OTHER_TITLES = ("Dr", "Prof")
 _GAP = r"[^\w\n]{0,6}"
 _NUMBER = re.compile(
     r"(?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d))"
-    r"|(?P<secret>\d[0-9A-Za-z_-]{15,})"
-    r"|(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))"
+    r"|(?P<card>(?<!\d)(?!97[89][ -])\d(?:[ -]?\d){12,18}(?!\d))"  # 978 and 979 alone begin book numbers
     rf"|(?P<phone>\+\d{{1,3}}(?:{_GAP}\d{{2,4}}){{2,5}}(?!\d)|(?<!\d)(?:\d{{3}}{_GAP})?\d{{3}}-\d{{4}}(?!\d))"
     r"|(?P<number>(?<!\d)\d{3}-\d{2}-\d{4}(?!\d))")
 _START = re.compile(r"[+\d]")
+_DIGITS = re.compile(r"\d*")
+_SECRET = re.compile(r"[0-9A-Za-z_-]*")
 _SECRET_HEAD = re.compile(r"[0-9A-Za-z_-]*\Z")
 _LOCAL = re.compile(r"[\w.+-]*\w[+-]*\Z")
 _DOMAIN = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*\.[^\W\d_]{2,}")
@@ -152,28 +153,21 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         if name and domain:
             found.append((name.start(), domain.end(), "email"))
         at = text.find("@", at + 1)
-    if start := _START.search(text):
-        taken = found[:]
+    taken, refused = found[:], 0  # up to `refused` stands a long word that is no secret
+    start = _START.search(text)
+    while start:
         at = start.start()
-        while start:
-            at = start.start()
-            match = _NUMBER.match(text, at) or (text[at] != "+" and _headed_secret(text, at)) or None
-            if not match:
-                run = re.compile(r"\d*").match(text, at + 1)
-                start = _START.search(text, max(run.end(), at + 1))
-                continue
-            first, last, kind = match if isinstance(match, tuple) else (match.start(), match.end(), match.lastgroup)
-            if kind == "secret":
-                first = _SECRET_HEAD.search(text, max(0, first - 256), first).start()
-                word = text[first:last]
-                if word.isdigit():
-                    kind = "card" if len(word) < 20 else "number"
-                elif not _is_secret(word):
-                    start = _START.search(text, last)
-                    continue
-            if not any(a < last and first < b for a, b, _ in taken):
-                found.append((first, last, kind))
-            start = _START.search(text, last)
+        entity = None
+        if at >= refused and text[at] != "+":
+            entity, refused = _long_word(text, at)
+        if not entity and (match := _NUMBER.match(text, at)):
+            entity = match.start(), match.end(), match.lastgroup
+        if not entity:
+            start = _START.search(text, max(_DIGITS.match(text, at + 1).end(), at + 1))
+            continue
+        if not any(a < entity[1] and entity[0] < b for a, b, _ in taken):
+            found.append(entity)
+        start = _START.search(text, entity[1])
     for match in _PERSON.finditer(text):
         group = "named" if match["named"] else "given"
         first, last = match.start(group), match.end()
@@ -186,11 +180,14 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     return [f for k, f in enumerate(found) if not k or f[0] >= max(g[1] for g in found[:k])]
 
 
-def _headed_secret(text: str, at: int) -> tuple[int, int, str] | None:
-    """A long mixed word whose first digit comes late."""
+def _long_word(text: str, at: int) -> tuple[tuple[int, int, str] | None, int]:
+    """The secret or long number around the digit at `at`, if any, and where a word that is neither ends."""
+    last = _SECRET.match(text, at).end()
     first = _SECRET_HEAD.search(text, max(0, at - 256), at).start()
-    last = at + len(re.compile(r"[0-9A-Za-z_-]*").match(text, at)[0])
-    return (at, last, "secret") if last - first >= 20 else None
+    word = text[first:last]
+    if len(word) >= 16 and word.isdigit():
+        return (first, last, "card" if len(word) < 20 else "number"), 0
+    return ((first, last, "secret"), 0) if _is_secret(word) else (None, last)
 
 
 def _is_secret(word: str) -> bool:

@@ -142,6 +142,16 @@ def test_surrogates_keep_format_and_identity(spark):
     assert {r.text for r in rows} == {None, "", "plain 12.5 text"}
 
 
+@pytest.mark.parametrize("card", ["4111-1111-1111-1111", "3782-822463-10005", "4111111111111111", "4111 1111 1111 1111"])
+def test_cards_in_all_spellings(card):
+    # The card numbers are public test numbers.
+    for text in (f"pay {card}.", f"card-{card} or {card}"):
+        at = text.index(card)
+        assert (at, at + len(card), "card") in surrogates.find_entities(text)
+        assert card not in surrogates.replace_entities(text, surrogates.Surrogates(b"k"))[0]
+    assert not surrogates.find_entities("ISBN 978-3-16-148410-0, release-candidate-2024-final")
+
+
 def test_license_notices(spark):
     texts = ["x y z. Released under THE MIT License!", "released under the license", None, "",
              "intro " * 30 + licenses.TEMPLATES[7][1] + " outro" * 9, "This work is licensed under the GNU General Public License"]
