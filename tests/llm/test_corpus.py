@@ -152,6 +152,26 @@ def test_cards_in_all_spellings(card):
     assert not surrogates.find_entities("ISBN 978-3-16-148410-0, release-candidate-2024-final")
 
 
+@pytest.mark.parametrize("kind, own", [
+    # All names and numbers are made up for the test.
+    *(("phone", n) for n in ("555.123.4567", "555) 123 4567", "555 123 4567", "555-123-4567", "06 12 34 56 78", "06.12.34.56.78", "0612345678",
+                             "020 7946 0958", "0171/1234567", "+33 6 12 34 56 78", "+1 555 123 4567", "+44 (0)20 7946 0958", "+46 8 123 456 78",
+                             "612 34 56 78")),
+    *(("person", n) for n in ("Jennifer Brown", "Kevin O'Neill", "Jessica A. Moore", "Pedro de la Cruz", "Hans Peter Vogt", "Virginia Smith",
+                              "Екатерина Волкова"))])
+def test_common_forms_of_phones_and_names(kind, own):
+    text = f"Then ({own}) and {own}, or {own}."
+    assert [(text[a:b], k) for a, b, k in surrogates.find_entities(text)] == [(own, kind)] * 3
+    fresh, _ = surrogates.replace_entities(text, surrogates.Surrogates(b"k"))
+    assert own not in fresh and len(set(fresh[6:].replace(") and ", "|").replace(", or ", "|").rstrip(".").split("|"))) == 1
+
+
+def test_other_numbers_and_words_stay():
+    for text in ("On 01.02.2003 04:05 it was 3.0612345678 or 0.123456789", "ISBN 0-306-40615-2 or 978-3-030-12345-6", "2024-01-15 10:30:00",
+                 "Virginia Beach, Grace Period, The Brown Fox", "1,234,567 of 12 345 678 and 10 20 30"):
+        assert surrogates.find_entities(text) == []
+
+
 def test_license_notices(spark):
     texts = ["x y z. Released under THE MIT License!", "released under the license", None, "",
              "intro " * 30 + licenses.TEMPLATES[7][1] + " outro" * 9, "This work is licensed under the GNU General Public License"]
