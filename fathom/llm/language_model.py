@@ -3,8 +3,9 @@
 The probability of a word is that of its class, given the words before it, times that of the
 word in its class. Classes come from a word's last two bytes, so every word has one, met or
 not. The first factor is a softmax over hashed n-gram and skip features; its weights are
-learned by gradient steps in parallel tasks, averaged after each round. The second comes from
-exact counts over all training texts.
+learned by gradient steps over all training texts in parallel tasks, averaged after each round.
+The second is the word's share of its class, add-one smoothed, from exact counts over all
+training texts; the words before it don't change it.
 
 The counts are too many for one machine. Each task packs the distinct words of a few megabytes
 of text, with the texts that hold them, by ranges of the word hash. Tasks that each own a range
@@ -30,6 +31,7 @@ END_CLASS = CLASSES - 1
 WORD_CELLS = 1 << 14
 PAIR_CELLS = CLASSES * CLASSES
 FEATURE_CELLS = WORD_CELLS + 3 * PAIR_CELLS
+SLICES = 128
 _END = np.uint64(0x5DEECE66D)
 
 
@@ -74,14 +76,14 @@ def class_chances(weights: np.ndarray, cells: np.ndarray) -> np.ndarray:
 
 
 def _improved(shared, rate: float):
-    """One pass of gradient steps over a task's texts, from the shared weights on."""
+    """One pass of gradient steps over a task's texts, from the shared weights on; returned in slices."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value.copy()
         slopes = np.full(FEATURE_CELLS, 1e-3, np.float32)
         seen = 0
         for chunk in ta.chunks(batches):
             hashes, kinds, bounds = token_stream(ta.column(chunk, "text"))
-            cells = features(hashes, kinds, bounds)
+            cells = features(hashes, kinds, bounds).astype(np.int16)  # sorted much faster than long ones
             order = np.random.default_rng(len(kinds)).permutation(len(kinds))
             for first in range(0, len(order), 2048):
                 rows = order[first:first + 2048]
@@ -96,27 +98,33 @@ def _improved(shared, rate: float):
                     weights[at[cut]] -= rate * slope / np.sqrt(slopes[at[cut]])[:, None]
             seen += len(kinds)
         if seen:
-            yield pa.RecordBatch.from_pydict({"n": [seen], "weights": [weights.astype(np.float32).tobytes()]})
+            yield pa.RecordBatch.from_pydict({"slice": pa.array(range(SLICES), pa.int32()), "n": [seen] * SLICES,
+                                              "weights": [part.tobytes() for part in np.split(weights, SLICES)]})
     return run
 
 
-def train_classes(texts: DataFrame, rounds: int = 3, sample_rows: int = 3000, tasks: int = 6) -> np.ndarray:
-    """Weights of the class softmax, from about `sample_rows` texts drawn by their hash."""
-    spark = texts.sparkSession
-    share = min(1.0, sample_rows / max(1, texts.count()))
-    with Workspace(spark, "language-model") as work:
-        sample = work.table(
-            texts.select("text").where("text is not null")
-            .where(F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000)), "sample").repartition(tasks)
-        weights = np.zeros((FEATURE_CELLS, CLASSES), np.float32)
-        for k in range(rounds):
-            shared = spark.sparkContext.broadcast(weights)
-            parts = sample.mapInArrow(_improved(shared, 0.3 / (k + 1)), "n long, weights binary").collect()
-            if parts:
-                total = sum(p["n"] for p in parts)
-                weights = sum(np.frombuffer(p["weights"], np.float32) * np.float32(p["n"] / total)
-                              for p in parts).reshape(weights.shape)
-        return weights
+def _averaged(key, table):
+    """The mean of one slice of the weights over all tasks, each counted by its tokens."""
+    counts = table["n"].to_pylist()
+    seen = sum(counts)
+    total = sum(n / seen * np.frombuffer(w.as_buffer(), np.float32).astype(float)
+                for n, w in zip(counts, table["weights"]))
+    return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "weights": [total.astype(np.float32).tobytes()]})
+
+
+def train_classes(texts: DataFrame, rounds: int = 3) -> np.ndarray:
+    """Weights of the class softmax, learned from all `texts`."""
+    texts = texts.select("text").where("text is not null")
+    weights = np.zeros((FEATURE_CELLS, CLASSES), np.float32)
+    for k in range(rounds):
+        shared = texts.sparkSession.sparkContext.broadcast(weights)
+        slices = (texts.mapInArrow(_improved(shared, 0.3 / (k + 1)), "slice int, n long, weights binary")
+                  .groupBy("slice").applyInArrow(_averaged, "slice int, weights binary").collect())
+        if slices:
+            learned = b"".join(s["weights"] for s in sorted(slices, key=lambda s: s["slice"]))
+            weights = np.frombuffer(learned, np.float32).reshape(weights.shape)
+        shared.unpersist()
+    return weights
 
 
 _PACKED = [("chunk", "long"), ("range", "int"), ("hashes", "binary"), ("kinds", "binary"), ("learned", "binary"),
@@ -219,7 +227,7 @@ def _scored(totals: np.ndarray):
     return run
 
 
-def score_texts(docs: DataFrame, held_out: Column, sample_rows: int = 3000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Log10 probabilities of all texts of `docs` (doc_id, text), learned where not `held_out`.
 
     Tokens are the words of a text, with A-Z lower-cased, and an end. Per row: doc_id, held_out,
@@ -229,7 +237,7 @@ def score_texts(docs: DataFrame, held_out: Column, sample_rows: int = 3000) -> D
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", held_out.alias("held_out"))
-    shared = spark.sparkContext.broadcast(train_classes(docs.where("not held_out"), sample_rows=sample_rows))
+    shared = spark.sparkContext.broadcast(train_classes(docs.where("not held_out")))
     ranges = max(8, 2 * docs.rdd.getNumPartitions())
     with Workspace(spark, "language-model") as work:
         packed = work.table(docs.mapInArrow(_packed(shared, ranges), ", ".join(f"`{n}` {k}" for n, k in _PACKED)), "packed")

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fathom.llm import (decontamination, embedding_dedup, language_id, language_model, licenses, ngram_join, quality,
@@ -203,6 +204,13 @@ def test_text_scores_match_counts(spark):
         assert (got[i].n_tokens, got[i].train_tokens) == (len(own), len(seen)) and got[i].score < 0
 
 
+def test_class_weights_are_learned_from_all_texts(spark):
+    texts = [f"w{i} sun" for i in range(9000)]
+    weights = language_model.train_classes(documents(spark, texts), rounds=1)
+    cells = language_model.features(*language_model.token_stream(pa.array(texts)))
+    assert weights[np.unique(cells)].any(1).all()
+
+
 def test_quality_of_held_out_documents(spark):
     rng = random.Random(6)
     texts = [" ".join(rng.choices(WORDS, k=40) + ["spam"] * 4 * (i % 3 == 0)) for i in range(600)]
