@@ -61,6 +61,16 @@ def test_embedding_groups(spark):
     assert all(r.n_links == 0 and r.kept for r in got if r.vec_id in (900, 901, 902, 903))
 
 
+@pytest.mark.parametrize("hashes", [1, 2, 3])
+def test_close_vectors_meet_however_fine_the_buckets(hashes):
+    x, z = np.random.default_rng(3).normal(size=(2, 3000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    z -= (z * x).sum(1, keepdims=True) * x
+    y = 0.95 * x + (1 - 0.95 ** 2) ** 0.5 * z / np.linalg.norm(z, axis=1, keepdims=True)
+    a, b = (embedding_dedup.bucket_codes(v, hashes, 2) for v in (x, y))
+    assert (a[:, :, None] == b[:, None, :]).any((1, 2)).mean() > 0.98
+
+
 def test_archive_round_trip_and_revisits(spark):
     same = "<p>é" + "x" * 200
     pages = spark.createDataFrame([(5, "http://a/ü\n", same), (2, None, same), (7, "http://b", same), (8, "u", None), (9, "u", "short"),
