@@ -41,6 +41,25 @@ TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
+    *((name, f"This {thing} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {kind}General "
+             f"Public License as published by the Free Software Foundation, either version {version} of the License, or (at your "
+             "option) any later version.")
+      for name, thing, mark, kind, version in (
+          ("GPL-2.0", "program", ";", "", "2"), ("LGPL-2.1", "library", ";", "Lesser ", "2.1"), ("LGPL-3.0", "program", ":", "Lesser ", "3"),
+          ("AGPL-3.0", "program", ":", "Affero ", "3"))),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    *((f"CC-{name}-4.0", f"This work is licensed under a Creative Commons {words} 4.0 International License.")
+      for name, words in (("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                          ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))),
+    *((name, "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+             "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+             "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+             f"the following disclaimer in the documentation and/or other materials provided with the distribution. {rest}")
+      for name, rest in (("BSD-2-Clause", "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"),
+                         ("BSD-3-Clause", "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse"))),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
 _TURNS = np.random.default_rng(5).integers(1, 1 << 62, BANDS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -53,6 +72,7 @@ class TemplateIndex:
     names: list[str]
     sets: list[np.ndarray]
     classes: dict[int, list[dict[int, list[int]]]]
+    telling: list[list[np.ndarray]]  # shingles that a template has and a similar one of another license lacks
 
     @classmethod
     def of(cls, templates: tuple[tuple[str, str], ...]) -> "TemplateIndex":
@@ -63,7 +83,10 @@ class TemplateIndex:
             bands = classes.setdefault(size, [{} for _ in range(BANDS)])
             for table, turn in zip(bands, _TURNS):
                 table.setdefault(int((grams * turn).min()), []).append(k)
-        return cls([name for name, _ in templates], found, classes)
+        names = [name for name, _ in templates]
+        telling = [[own[~np.isin(own, other)] for name, other in zip(names, found)
+                    if name != names[k] and 0.5 <= np.isin(own, other).mean() < 1] for k, own in enumerate(found)]
+        return cls(names, found, classes, telling)
 
     def candidates(self, grams: np.ndarray) -> set[tuple[int, int]]:
         """(template, first place of the window) where a band agrees."""
@@ -97,7 +120,7 @@ def _notices(templates, least: float):
         for chunk in ta.chunks(batches):
             w = ta.words(ta.column(chunk, "text"), ta.PUNCTUATION)
             grams = ta.runs(w.hashes(), SHINGLE_WORDS)
-            best: dict[tuple[int, str], tuple[float, int]] = {}
+            matches = set()
             for k, at in index.candidates(grams) if len(grams) else ():
                 own = index.sets[k]
                 size = 1 << (len(own).bit_length() - 1)
@@ -107,10 +130,19 @@ def _notices(templates, least: float):
                 whole = places + SHINGLE_WORDS <= w.bounds[text + 1]  # not across two texts
                 for t in np.unique(text[whole]).tolist():
                     hits = places[whole & (text == t)]
-                    share = len(np.unique(grams[hits])) / len(own)
-                    key = t, index.names[k]
-                    if share >= least and (share, -hits[0]) > (best[key][0], -best[key][1]) if key in best else share >= least:
-                        best[key] = share, int(hits[0])
+                    n = len(np.unique(grams[hits]))
+                    if n >= least * len(own) and all(np.isin(grams[hits], words).any() for words in index.telling[k]):
+                        matches.add((t, n, n / len(own), int(hits[0]), int(hits[-1]), index.names[k]))
+            # Where notices of several licenses match one place, the one with most shingles there holds.
+            held: dict[int, list[tuple[int, int, str]]] = {}
+            best: dict[tuple[int, str], tuple[float, int]] = {}
+            for t, _, share, first, last, name in sorted(matches, key=lambda m: (m[0], -m[1], -m[2], m[3], m[5])):
+                spans = held.setdefault(t, [])
+                if any(a <= last and first <= b and name != other for a, b, other in spans):
+                    continue
+                spans.append((first, last, name))
+                if (t, name) not in best or (share, -first) > (best[t, name][0], -best[t, name][1]):
+                    best[t, name] = share, first
             keys = sorted(best)
             yield pa.RecordBatch.from_arrays(
                 [ta.column(chunk, "doc_id").take(pa.array([t for t, _ in keys], pa.int64())), pa.array([n for _, n in keys], pa.string()),
@@ -124,7 +156,9 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
 
     A notice is reported when at least the share `least` of a template's five-word shingles
     stands together in a text; containment is that share and word the place of its first word,
-    for the best match of each license in a text. `templates` has (name, wording) pairs, each
+    for the best match of each license in a text. Words that tell it from similar licenses must be
+    there, and where several licenses match one place, the one with most shingles there is
+    reported. `templates` has (name, wording) pairs, each
     of five words or more. Null and empty texts hold none; repeated rows report theirs each.
     """
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(

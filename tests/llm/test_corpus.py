@@ -190,6 +190,13 @@ def test_license_notices(spark):
     assert got == {(0, "MIT"), (4, "GPL-3.0")}
 
 
+def test_similar_licenses_are_told_apart(spark):
+    wordings = [t for t in licenses.TEMPLATES if len(t[1].split()) > 8]
+    unknown = licenses.TEMPLATES[7][1].replace("version 3", "version 9")
+    got = licenses.scan_licenses(documents(spark, [f"Some words here. {t} And more." for _, t in wordings] + [unknown])).collect()
+    assert {(r.doc_id, r.license) for r in got} == {(i, name) for i, (name, _) in enumerate(wordings)}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(3)
     parts = {"aa": "ba ko ti ru".split(), "bb": "xen quz vyr zho".split()}
