@@ -17,8 +17,13 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter or a likely language; name the language where it's missing."""
+    """Drop documents without a letter or a likely language; name the language where it's missing.
+
+    Without any labelled text no language can be learned: all documents with a letter stay as they are.
+    """
     network = language_id.fit(docs.select("text", "lang"))
+    if not network.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, network)
     return (found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))

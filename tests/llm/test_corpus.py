@@ -9,7 +9,9 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fathom.llm import (decontamination, embedding_dedup, language_id, language_model, licenses, ngram_join, quality,
                         sentencepiece, surrogates, warc)
 
@@ -209,6 +211,11 @@ def test_languages_of_held_out_texts(spark):
     assert [(r.lang_pred, r.score) for r in odd] == [("und", 0.0)] * 3
 
 
+def test_documents_stay_when_no_language_is_labelled(spark):
+    docs = documents(spark, ["plain words", "123 !", None, "слово"]).withColumn("lang", F.lit(None).cast("string"))
+    assert {(r.doc_id, r.lang) for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {(0, None), (3, None)}
+
+
 def test_text_scores_match_counts(spark):
     texts = ["a b a", "b C", "a c d", None, "", "zz top"] * 3
     docs = documents(spark, texts)
