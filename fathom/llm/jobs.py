@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.llm import (decontamination, embedding_dedup, language_id, language_model, licenses, ngram_join,
-                        quality, sentencepiece, surrogates, warc)
+                        quality, sentencepiece, surrogates, token_alignment, token_counts, warc)
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+TOKEN_LIMIT = 1024
 KEY_SETTING = "spark.fathom.surrogateKey"
 
 
@@ -24,6 +26,12 @@ def piece_model(path: str | None = None) -> sentencepiece.PieceModel:
     return sentencepiece.PieceModel.load(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
+def byte_tokenizer(path: str | None = None) -> str:
+    """The configuration at `path`, by default the file in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER), encoding="utf-8") as file:
+        return file.read()
+
+
 def surrogate_key(spark: SparkSession) -> bytes:
     """The key in the session's settings; without one, a new key that only this run knows."""
     key = spark.conf.get(KEY_SETTING, None)
@@ -86,3 +94,17 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probabilities of each document, learned from six sevenths of them."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return language_model.score_texts(docs, language_id.held_out(F.col("doc_id"), 7, 2))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length of each document in bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return (token_counts.count_tokens(docs, byte_tokenizer())
+            .withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual the links are."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+        model = file.read()
+    return token_alignment.align_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), byte_tokenizer(), model)

@@ -24,7 +24,7 @@ PUNCTUATION = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 _BYTE_CODE = np.random.default_rng(20240229).integers(1, 1 << 63, 256).astype(np.uint64)
-_CODES = _BYTE_CODE[LOWER]
+_FOLDED_CODE = _BYTE_CODE[LOWER]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -77,13 +77,14 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, with A-Z lower-cased.
+    def hashes(self, fold: bool = True) -> np.ndarray:
+        """A 64-bit hash of every word; with A-Z lower-cased unless `fold` is false.
 
         The bytes of a word are the digits of a number in an odd base. Sums over all bytes so
         far, shifted back by the word's start, give that number without a loop over words.
         """
         h = np.empty(len(self.starts), np.uint64)
+        codes = _FOLDED_CODE if fold else _BYTE_CODE
         first = 0
         while first < len(h):
             begin = self.starts[first]
@@ -91,7 +92,7 @@ class Words:
             part = self.data[begin:self.ends[last - 1]]
             powers, inverse = _powers(len(part) + 1)
             total = np.zeros(len(part) + 1, np.uint64)
-            np.cumsum(_CODES[part] * powers[:-1], out=total[1:])
+            np.cumsum(codes[part] * powers[:-1], out=total[1:])
             start = self.starts[first:last] - begin
             h[first:last] = (total[self.ends[first:last] - begin] - total[start]) * inverse[start]
             first = last
