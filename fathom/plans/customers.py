@@ -8,6 +8,8 @@ share one fit and agree on the cluster numbers.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -18,11 +20,15 @@ from pyspark.sql import functions as F
 from fathom.operators.metrics import within_cluster_sse
 from fathom.operators.stats import describe_numeric, to_long
 from fathom.session import ensure_context_checkpoint_dir, scratch_path
+from fathom.sources.catalogue import csv_to_catalogue
 from fathom.sources.tables import read_table, table_version
 
 PROFILE = ["Age", "MaritalStatus", "IncomeRange", "Gender", "TotalChildren", "ChildrenAtHome",
            "Education", "Occupation", "HomeOwner", "Cars"]
 SEGMENTS = 5
+CATALOGUE_TABLE = "customer_catalogue"
+SEGMENT_COUNTS = range(2, 11)
+STARTS = 4
 
 _FITS: dict[tuple[str, str, str], KMeansModel] = {}
 
@@ -131,3 +137,55 @@ def customer_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     long = to_long(labelled(spark, data_dir), PROFILE, keep=["cluster"])
     return (long.groupBy(F.col("cluster").cast("int").alias("cluster"), F.col("column").alias("feature"))
                 .agg(F.count(F.lit(1)).alias("members"), F.avg("value").alias("mean")))
+
+
+# ---------------------------------------------------------------- catalogue
+
+def catalogue_from_csv(spark: SparkSession, path: str, table: str = CATALOGUE_TABLE) -> DataFrame:
+    """Save a headered customer CSV as a catalogue table, and select its rows by name in SQL.
+
+    Types come from the file's content. Only the key and the name are fixed: the key takes 64 bits,
+    and a name stays text even if all names look like numbers. Codes without any value are integers.
+    """
+    csv_to_catalogue(spark, path, table, known={"CustomerID": "bigint", "CustomerName": "string"}, unused="int")
+    return spark.sql("SELECT * FROM IDENTIFIER(:table)", args={"table": table})
+
+
+# ---------------------------------------------------------------- number of segments
+
+def _cheapest_fit(rows: DataFrame, k: int, starts: int) -> KMeansModel:
+    """The fit with the lowest cost of several random starts; one start can end in a poor optimum."""
+    fits = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-5, featuresCol="features", predictionCol="cluster").fit(rows)
+            for seed in range(starts)]
+    return min(fits, key=lambda model: model.summary.trainingCost)
+
+
+def compare_segment_counts(rows: DataFrame, counts=SEGMENT_COUNTS, starts: int = STARTS) -> DataFrame:
+    """Per number of segments: customers, cost, silhouette, and whether its silhouette is the highest.
+
+    `rows` has a vector column features. The cost is the sum of squared distances to the own
+    segment's centre. Where all rows fall into one segment there is no silhouette.
+    """
+    spark = rows.sparkSession
+    schema = "k int, customers bigint, cost double, silhouette double, is_best boolean"
+    rows = rows.select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    customers = rows.count()
+    if not customers:
+        rows.unpersist()
+        return spark.createDataFrame([], schema)
+    judge = ClusteringEvaluator(featuresCol="features", predictionCol="cluster", metricName="silhouette", distanceMeasure="squaredEuclidean")
+
+    def figures(k: int) -> tuple[int, float, float | None]:
+        model = _cheapest_fit(rows, k, starts)
+        some = len([size for size in model.summary.clusterSizes if size]) > 1
+        return k, float(model.summary.trainingCost), float(judge.evaluate(model.transform(rows))) if some else None
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        found = list(pool.map(figures, counts))
+    rows.unpersist()
+    best = max(found, key=lambda f: (f[2] if f[2] is not None else -2.0, -f[0]))[0]
+    return spark.createDataFrame([(k, customers, cost, value, k == best) for k, cost, value in found], schema)
+
+
+def customer_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segmentations with two to ten segments side by side, to choose how many to keep."""
+    return compare_segment_counts(model_rows(spark, data_dir))

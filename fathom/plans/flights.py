@@ -393,6 +393,11 @@ def delay_regression_run(spark: SparkSession, data_dir: str, reg: float = 0.3,
     return RegressionRun(scored, metrics.regression_rmse(scored))
 
 
+def fit_delay_regression(spark: SparkSession, data_dir: str):
+    """The arrival-delay regression (L2 0.3, 10 iterations), fitted to the training flights."""
+    return _ridge(0.3, 10).fit(model_rows(spark, data_dir).where(F.col("side") == "train"))
+
+
 def flight_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge regression (L2 0.3, 10 iterations) of arrival delay; held-out predictions.
 
