@@ -22,10 +22,11 @@ fixed pivots cut both sets (which bound the number of members that differ).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.llm import textarrays as ta
@@ -37,6 +38,19 @@ SKETCH_CELLS = 1 << 20
 _SLICE = 1 << 14
 _PARTS = 16
 HUB_TURNS = 2
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send few bytes to Python at once: a row can hold the whole sets of two long texts."""
+    before = spark.conf.get(_BATCH_SETTING, None)
+    spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_SETTING) if before is None else spark.conf.set(_BATCH_SETTING, before)
 
 
 def _set_name(grams: np.ndarray) -> int:
@@ -187,7 +201,7 @@ def jaccard_groups(docs: DataFrame, n: int = 3, same: int = 90, of: int = 100) -
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    with Workspace(spark, "ngram-join") as work:
+    with _small_batches(spark), Workspace(spark, "ngram-join") as work:
         profiles = work.table(docs.mapInArrow(
             _profiles(n), "doc_id long, set_id long, n_shingles long, parts array<smallint>, slice int, counts binary"),
             "profiles")
@@ -216,7 +230,7 @@ def jaccard_groups(docs: DataFrame, n: int = 3, same: int = 90, of: int = 100) -
                               .mapInArrow(_similar(same, of), "a long, b long"), "linked")
 
         listed = listed.withColumn("root", F.col("set_id"))
-        links = spark.createDataFrame([], "a long, b long")
+        links = spark.range(0).select(F.col("id").alias("a"), F.col("id").alias("b"))
         for turn in range(HUB_TURNS):
             member = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "root")
             hubs = work.table(
@@ -241,6 +255,7 @@ def jaccard_groups(docs: DataFrame, n: int = 3, same: int = 90, of: int = 100) -
             .select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")))
         named = name_components(sizes.select(F.col("set_id").alias("node"), F.col("doc_id").alias("id")),
                                 links.union(others), work).withColumnRenamed("node", "set_id")
+        shared.unpersist()
         return work.table(
             rows.join(named, "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")),

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from fathom.llm import textarrays as ta
 
 MARK = "▁"
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
+KEPT_STATES = 300_000
 _NORMAL, _UNKNOWN, _USER, _BYTE = 1, 2, 4, 6
 
 
@@ -191,7 +192,7 @@ class Encoder:
 
         The longest piece comes first. What was read before can't be part of any of them.
         """
-        if len(self._reached) > 1_000_000:
+        if len(self._reached) > KEPT_STATES:
             self._reached.clear()
         state = next((read[k:] for k in range(len(read)) if read[k:] in self._starts), "")
         ends = [(self.model.ids[state[k:]], len(state) - k) for k in range(len(state)) if state[k:] in self.model.ids]
@@ -216,7 +217,7 @@ class Encoder:
             left = lasts[end - length]
             fits = survives.get((left, own))
             if fits is None:
-                if len(survives) > 1_000_000:
+                if len(survives) > 2 * KEPT_STATES:
                     survives.clear()
                 pieces = self.model.pieces
                 fits = survives[left, own] = self._unmerged(pieces[left] if left >= 0 else "", pieces[own])
