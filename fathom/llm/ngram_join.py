@@ -206,28 +206,30 @@ def jaccard_groups(docs: DataFrame, n: int = 3, same: int = 90, of: int = 100) -
             _profiles(n), "doc_id long, set_id long, n_shingles long, parts array<smallint>, slice int, counts binary"),
             "profiles")
         shared = spark.sparkContext.broadcast(_frequencies(profiles))
-        listed = work.table(docs.select("text").mapInArrow(
-            _prefixes(n, same, of, shared), "gram long, set_id long, place int"), "listed")
         rows = profiles.where("slice is null").drop("slice", "counts")
         sizes = work.table(rows.where("set_id is not null").groupBy("set_id")
                            .agg(F.first("n_shingles").alias("size"), F.first("parts").alias("parts"),
                                 F.min("doc_id").alias("doc_id")), "sizes")
-        hubs = work.table(listed.groupBy("gram").count().where("count > 1").select("gram"), "hubs")
-        repeated = marked(listed, "gram", hubs).where("marked").drop("marked")
-        listed = work.table(repeated.join(hubs, "gram").distinct().join(sizes.drop("doc_id"), "set_id"), "shared")
+        with Workspace(spark, "ngram-lists") as brief:
+            every = brief.table(docs.select("text").mapInArrow(
+                _prefixes(n, same, of, shared), "gram long, set_id long, place int"), "listed")
+            hubs = brief.table(every.groupBy("gram").count().where("count > 1").select("gram"), "hubs")
+            repeated = marked(every, "gram", hubs).where("marked").drop("marked")
+            listed = work.table(repeated.join(hubs, "gram").distinct().join(sizes.drop("doc_id"), "set_id"), "shared")
 
         def linked(near: DataFrame) -> DataFrame:
-            """The pairs (a, b) of `near` that are similar, by their whole sets."""
-            near = work.table(near.distinct(), "near")
-            needed = near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct()
-            one_each = work.table(sizes.join(needed, "set_id").select("doc_id", "set_id"), "needed")
-            sets = work.table(
-                marked(docs, "doc_id", one_each).where("marked").select("text").mapInArrow(_members(n), "set_id long, grams binary")
-                .join(one_each.select("set_id"), "set_id").dropDuplicates(["set_id"]), "sets")
-            a = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("of_a"))
-            b = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("of_b"))
-            return work.table(near.join(a, "a").join(b, "b").select("a", "b", "of_a", "of_b")
-                              .mapInArrow(_similar(same, of), "a long, b long"), "linked")
+            """The pairs (a, b) of `near` that are similar, by their whole sets; those are removed at once."""
+            with Workspace(spark, "ngram-pairs") as brief:
+                near = brief.table(near.distinct(), "near")
+                needed = near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct()
+                one_each = brief.table(sizes.join(needed, "set_id").select("doc_id", "set_id"), "needed")
+                sets = brief.table(
+                    marked(docs, "doc_id", one_each).where("marked").select("text").mapInArrow(_members(n), "set_id long, grams binary")
+                    .join(one_each.select("set_id"), "set_id").dropDuplicates(["set_id"]), "sets")
+                a = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("of_a"))
+                b = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("of_b"))
+                return work.table(near.join(a, "a").join(b, "b").select("a", "b", "of_a", "of_b")
+                                  .mapInArrow(_similar(same, of), "a long, b long"), "linked")
 
         listed = listed.withColumn("root", F.col("set_id"))
         links = spark.range(0).select(F.col("id").alias("a"), F.col("id").alias("b"))
