@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DecimalType, StringType, StructField, StructType,
+from pyspark.sql.types import (DateType, DecimalType, StringType, StructField, StructType,
                                TimestampNTZType)
 
 from fathom.functions.scalars import SHARES_PATTERN, parse_decimal_text, trimmed_matches
@@ -75,12 +75,23 @@ def investor_decisions(df: DataFrame) -> DataFrame:
     return flagged.withColumn("reasons", reasons_column(rules)).drop("_repeated")
 
 
+def _texts(*names: str) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+INVESTOR_TABLE = StructType([
+    StructField("taxID", StringType()), StructField("cAddress", _texts("streetName", "cityName", "zipCode")),
+    StructField("cType", StringType()), StructField("indvName", _texts("indvFirstName", "indvLastName")),
+    StructField("indvInformation", StructType([StructField("indvDOB", DateType()), StructField("indvGender", StringType())])),
+    StructField("bizCompanyName", StringType()), StructField("bizEstablishedDate", DateType())])
+
+
 def investors_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an investor batch into an empty typed table; reject rule-breaking rows with reasons."""
     raw = investors(spark, data_dir)
     base = scratch_path(spark, "investors-load")
     decided = validated_load(investor_decisions(raw), f"{base}/investors", f"{base}/quarantine",
-                             raw.schema)
+                             INVESTOR_TABLE)
     return decided.select("taxID", "accepted", "reasons")
 
 
@@ -158,6 +169,11 @@ SELECT ticker, kind, len(reasons) = 0 AS accepted, reasons FROM d
 """
 
 
+def shares_are_valid() -> F.Column:
+    """The typed-in share count is a number, and one that the tables can hold."""
+    return trimmed_matches("shares", SHARES_PATTERN) & parse_decimal_text("shares").isNotNull()
+
+
 def holding_decisions(h: DataFrame, inv: DataFrame, sec: DataFrame) -> DataFrame:
     """Each holding row with its parsed share count and sorted broken rules."""
     flagged = flag_known(h, "taxID", inv, "taxID", "_known_inv")
@@ -166,7 +182,7 @@ def holding_decisions(h: DataFrame, inv: DataFrame, sec: DataFrame) -> DataFrame
         ("taxID_null", F.col("taxID").isNull()),
         ("unknown_investor", F.col("taxID").isNotNull() & ~F.col("_known_inv")),
         ("unknown_security", ~F.col("_known_sec")),
-        ("shares_invalid", ~trimmed_matches("shares", SHARES_PATTERN)),
+        ("shares_invalid", ~shares_are_valid()),
     ]
     return (flagged.withColumn("shares_num", parse_decimal_text("shares"))
                    .withColumn("reasons", reasons_column(rules))
@@ -345,7 +361,7 @@ LEFT JOIN securities s ON h.ticker = s.ticker
 
 def position_is_valid() -> F.Column:
     """A holding row can update a position: tax id present and shares parse."""
-    return F.col("taxID").isNotNull() & trimmed_matches("shares", SHARES_PATTERN)
+    return F.col("taxID").isNotNull() & shares_are_valid()
 
 
 def valid_positions(h: DataFrame) -> DataFrame:
@@ -419,7 +435,11 @@ FROM v
 
 
 def portfolio_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value of each investor's latest positions at current prices."""
+    """Value of each investor's latest positions at current prices.
+
+    Products of whole shares and of fractions are summed apart: each keeps all its decimals, and
+    only the sum is rounded, half up.
+    """
     pos = holdings_latest_positions_table(spark, data_dir)
     prices = (securities(spark, data_dir).where(F.col("currentPrice").isNotNull())
               .select("ticker", "currentPrice"))
@@ -429,10 +449,11 @@ def portfolio_values(spark: SparkSession, data_dir: str) -> DataFrame:
     per_investor = priced.groupBy("taxID").agg(
         F.count(F.lit(1)).alias("positions"),
         F.count("currentPrice").alias("priced_positions"),
-        F.sum(F.col("shares") * F.col("currentPrice")).alias("_value"))
+        F.sum(F.floor("shares") * F.col("currentPrice")).alias("_whole"),
+        F.sum((F.col("shares") - F.floor("shares")).cast("decimal(10,10)") * F.col("currentPrice")).alias("_part"))
     return (per_investor.join(known, "taxID", "left")
             .select("taxID", "positions", "priced_positions",
-                    F.round(F.coalesce(F.col("_value"), F.lit(0)), 2).cast("decimal(38,2)").alias("value"),
+                    F.coalesce(F.col("_whole") + F.round("_part", 2), F.lit(0)).cast("decimal(38,2)").alias("value"),
                     F.coalesce(F.col("known_investor"), F.lit(False)).alias("known_investor")))
 
 

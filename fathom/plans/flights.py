@@ -350,12 +350,13 @@ def flight_feature_vectors_with_count(spark: SparkSession, data_dir: str) -> tup
 
 
 def flight_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five flight features, in order, as one array of doubles per valid flight."""
-    df = one_per_flight(flights(spark, data_dir).select(*FLIGHT_COLUMNS)).dropna(subset=FEATURES)
-    return df.select(
-        "flight_id",
-        F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features"),
-        F.col("ArrDelay").cast("double").alias("label"))
+    """The five flight features, in order, as one array of doubles per valid flight.
+
+    The view `flight_feature_vectors_report` has the number of flights dropped for a null feature.
+    """
+    vectors, dropped = flight_feature_vectors_with_count(spark, data_dir)
+    metrics.publish_report(spark, "flight_feature_vectors", {"dropped_rows": dropped})
+    return vectors
 
 
 FLIGHT_FEATURE_VECTORS_SQL = """

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fathom.functions.scalars import parse_day_month_year, string_prefix, year_month
 from fathom.operators.clean import spread, top_k_above
+from fathom.operators.metrics import publish_report
 from fathom.functions.text import (STOP_WORDS, clean_tokens, clean_word, is_content_word, pieces,
                                   review_text, simple_tokens)
 from fathom.session import ensure_context_checkpoint_dir, scratch_path
@@ -34,6 +35,9 @@ REPORT_AIRLINES = ["Aurora Skyways", "Bellmont Air", "Cinderhawk Airlines", "Dov
                    "Estrada Wings"]
 SEARCH_DEFAULTS = {"airline": "Aurora Skyways", "phrase": "delay", "since": "2015-01-01"}
 
+REVIEW_SCHEMA = ("id bigint, airline string, date string, author_country string, cabin string, rating int, value int, "
+                 "recommended string, review string")
+
 _TOPIC_FITS: dict[tuple[str, str, str], tuple[LDAModel, list[str]]] = {}
 
 
@@ -54,13 +58,13 @@ def prepare(df: DataFrame) -> DataFrame:
 
 
 def review_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews with filled text, parsed date, year-month key, integer rating and date prefix."""
-    return prepare(reviews(spark, data_dir))
-
+    """Reviews with filled text, parsed date, year-month key, integer rating and date prefix.
 
-def unparsed_dates(spark: SparkSession, data_dir: str) -> int:
-    """Number of reviews whose date did not parse."""
-    return review_prepare(spark, data_dir).where(F.col("review_date").isNull()).count()
+    The view `review_prepare_report` has the number of reviews whose date did not parse.
+    """
+    prepared = prepare(reviews(spark, data_dir))
+    publish_report(spark, "review_prepare", {"unparsed_dates": prepared.where(F.col("review_date").isNull()).count()})
+    return prepared
 
 
 # DuckDB parses the same day, month-name and two-digit-year text; the shape

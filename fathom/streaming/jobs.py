@@ -26,7 +26,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StructType
 from fathom.functions.scalars import epoch_seconds_to_utc_date
 from fathom.operators.upsert import latest_by_key
 from fathom.plans.brokerage import position_is_valid, positions_table, valid_positions
-from fathom.plans.reviews import PARSED_DATE_SQL, prepare
+from fathom.plans.reviews import PARSED_DATE_SQL, REVIEW_SCHEMA, prepare
 from fathom.session import scratch_path
 from fathom.sources.tables import table_path
 
@@ -44,7 +44,7 @@ class StreamPaths:
         return cls(f"{base}/checkpoint", f"{base}/output", f"{base}/quarantine")
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType,
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType | str,
                  files_per_batch: int | None = None) -> DataFrame:
     """A table of the data folder read as a file stream with a declared schema.
 
@@ -256,8 +256,7 @@ def start_review_ingest(spark: SparkSession, data_dir: str, paths: StreamPaths,
                         processing_time: str | None = None) -> StreamingQuery:
     """Prepare each batch of reviews; parsable dates go to the cleaned table, the rest
     to quarantine."""
-    stream = table_stream(spark, data_dir, "airline_reviews",
-                          _schema(spark, data_dir, "airline_reviews"), files_per_batch)
+    stream = table_stream(spark, data_dir, "airline_reviews", REVIEW_SCHEMA, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         prepared = prepare(batch).persist()
@@ -283,7 +282,7 @@ def review_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned review table built from the review stream, one row per accepted id."""
     paths = StreamPaths.fresh(spark, "review-stream")
     run_until_caught_up(start_review_ingest(spark, data_dir, paths))
-    like = prepare(spark.read.parquet(table_path(data_dir, "airline_reviews"))).schema
+    like = prepare(spark.createDataFrame([], REVIEW_SCHEMA)).schema
     return read_latest_per_key(spark, paths.output, ["id"], REVIEW_COLUMNS[1:], like).select(*REVIEW_COLUMNS)
 
 
