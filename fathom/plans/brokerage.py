@@ -9,7 +9,7 @@ the jobs here; positions are an upserted "latest snapshot wins" table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DecimalType, StringType, StructField, StructType,
                                TimestampNTZType)
@@ -418,6 +418,48 @@ FROM v GROUP BY taxID, ticker
 """
 
 
+def security_monthly_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holders of each security and their shares at every month's end, from its first snapshot on.
+
+    A position stays until a later snapshot replaces it. It is reduced to its last state of each
+    month, and every state becomes two changes: one when it begins and one when the next replaces
+    it. Changes are summed per ticker and month, and only those sums are accumulated over time.
+    """
+    month = F.trunc("recorded_at", "MM")
+    valid = valid_positions(holdings(spark, data_dir)).select("taxID", "ticker", month.alias("month"), "recorded_at", "shares")
+    states = (valid.groupBy("taxID", "ticker", "month").agg(F.max(F.struct("recorded_at", "shares")).alias("last"))
+              .select("taxID", "ticker", "month", F.col("last.shares").alias("shares")))
+    held = (F.col("shares") > 0).cast("bigint")
+    until = F.lead("month").over(Window.partitionBy("taxID", "ticker").orderBy("month"))
+    changes = (states.withColumn("until", until)
+               .select("ticker", F.inline(F.array(
+                   F.struct(F.col("month"), held.alias("holders"), F.col("shares")),
+                   F.struct(F.col("until").alias("month"), (-held).alias("holders"), (-F.col("shares")).alias("shares")))))
+               .where(F.col("month").isNotNull())
+               .groupBy("ticker", "month").agg(F.sum("holders").alias("holders"), F.sum("shares").alias("shares")))
+    final = valid.agg(F.max("month")).scalar()
+    months = changes.groupBy("ticker").agg(F.min("month").alias("first")).select(
+        "ticker", F.explode(F.sequence("first", final, F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy("ticker").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return (months.join(changes, ["ticker", "month"], "left")
+            .select("ticker", F.last_day("month").alias("month_end"), F.sum("holders").over(so_far).alias("holders"),
+                    F.sum("shares").over(so_far).alias("shares")))
+
+
+SECURITY_MONTHLY_OWNERSHIP_SQL = r"""
+WITH v AS (
+  SELECT taxID, ticker, CAST(ltrim(trim(shares), '+') AS DECIMAL(38,10)) AS shares, recorded_at
+  FROM holdings WHERE taxID IS NOT NULL AND regexp_full_match(trim(shares), '[+-]?[0-9]+(\.[0-9]+)?')),
+m AS (SELECT ticker, CAST(unnest(generate_series(date_trunc('month', min(recorded_at)),
+             (SELECT date_trunc('month', max(recorded_at)) FROM v), INTERVAL 1 MONTH)) AS DATE) AS month FROM v GROUP BY ticker),
+s AS (SELECT m.ticker, m.month, v.taxID, arg_max(v.shares, (v.recorded_at, v.shares)) AS shares
+      FROM m JOIN v ON v.ticker = m.ticker AND v.recorded_at < m.month + INTERVAL 1 MONTH GROUP BY ALL)
+SELECT ticker, last_day(month) AS month_end, count(*) FILTER (WHERE shares > 0) AS holders,
+       CAST(sum(shares) AS DECIMAL(38,10)) AS shares
+FROM s GROUP BY ticker, month
+"""
+
+
 def holdings_share_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many share counts parse as whole numbers, their sum and mean, and how many are rejected."""
     return parse_and_total(holdings(spark, data_dir).select("shares"), "shares")

@@ -17,17 +17,17 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from fathom.functions.scalars import clean_code, equal_width_bin, md5_bucket, threshold_label
 from fathom.operators import metrics
 from fathom.operators.stats import describe_numeric, distinct_counts, grouped_exact_quantiles
-from fathom.operators.tuning import cv_search, grid, holdout_search
+from fathom.operators.tuning import cv_search, grid, holdout_search, remembered
 from fathom.session import ensure_context_checkpoint_dir
 from fathom.sources.files import csv_scan_checked
-from fathom.sources.tables import read_table, table_version
+from fathom.sources.tables import read_table
 
 FLIGHT_COLUMNS = ["flight_id", "DayofMonth", "DayOfWeek", "Carrier", "OriginAirportID",
                   "DestAirportID", "DepDelay", "ArrDelay"]
@@ -204,6 +204,39 @@ def flight_day_carrier_delays(spark: SparkSession, data_dir: str) -> DataFrame:
                                               "q25", "median", "q75")
 
 
+def flight_carrier_expected_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier: late flights, and how many to expect from the airports and weekdays it flies.
+
+    A flight's expected lateness is the late share of all flights from its origin on its weekday.
+    Flights are first counted per origin, weekday and carrier, so the window over an origin and
+    weekday holds one row per carrier, however many flights leave there. A ratio above 1 means
+    later than expected; it is null where no late flight is expected.
+    """
+    place = ["OriginAirportID", "DayOfWeek"]
+    arrived = one_per_flight(flights(spark, data_dir).where(F.col("ArrDelay").isNotNull())
+                             .select("flight_id", *place, "Carrier", "ArrDelay"))
+    counted = arrived.groupBy(*place, clean_code("Carrier").alias("carrier")).agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(F.col("ArrDelay") > LATE_MINUTES).alias("late"))
+    everyone = Window.partitionBy(*place)
+    share = F.sum("late").over(everyone) / F.sum("flights").over(everyone)
+    return (counted.withColumn("expected", F.col("flights") * share)
+            .groupBy("carrier").agg(F.sum("flights").alias("flights"), F.sum("late").alias("late"),
+                                    F.sum("expected").alias("expected_late"))
+            .withColumn("late_ratio", F.try_divide("late", "expected_late")))
+
+
+FLIGHT_CARRIER_EXPECTED_LATENESS_SQL = """
+WITH f AS (SELECT DISTINCT flight_id, OriginAirportID, DayOfWeek, ArrDelay > 15 AS is_late,
+                  upper(regexp_replace(Carrier, '^\\s+|\\s+$', '', 'g')) AS carrier
+           FROM flights WHERE ArrDelay IS NOT NULL),
+p AS (SELECT OriginAirportID, DayOfWeek, avg(CAST(is_late AS INTEGER)) AS expected FROM f GROUP BY 1, 2)
+SELECT carrier, count(*) AS flights, count(*) FILTER (WHERE is_late) AS late, sum(expected) AS expected_late,
+       count(*) FILTER (WHERE is_late) / nullif(sum(expected), 0) AS late_ratio
+FROM f JOIN p ON f.OriginAirportID IS NOT DISTINCT FROM p.OriginAirportID AND f.DayOfWeek IS NOT DISTINCT FROM p.DayOfWeek
+GROUP BY carrier
+"""
+
+
 FLIGHT_DAY_CARRIER_DELAYS_SQL = """
 WITH f AS (SELECT DISTINCT flight_id, DayofMonth, upper(regexp_replace(Carrier, '^\\s+|\\s+$', '', 'g')) AS carrier,
                   ArrDelay FROM flights)
@@ -420,6 +453,7 @@ def _rmse_of(model, rows: DataFrame) -> float:
 REGRESSION_TUNING_SCHEMA = "regParam double, maxIter int, validation_rmse double, is_best boolean"
 
 
+@remembered("flights")
 def regression_holdout_search(spark: SparkSession, data_dir: str):
     rows = model_rows(spark, data_dir)
     train = rows.where(F.col("side") == "train")
@@ -442,6 +476,7 @@ def flight_delay_regression_holdout_tuning(spark: SparkSession, data_dir: str) -
     return found.table
 
 
+@remembered("flights")
 def regression_cv_search(spark: SparkSession, data_dir: str, folds: int = 10):
     rows = model_rows(spark, data_dir)
     train = _with_fold(rows.where(F.col("side") == "train"), folds)
@@ -516,24 +551,7 @@ def flight_late_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _confusion_rows(scored)
 
 
-_SEARCHES: dict[tuple, object] = {}
-
-
-def _remembered(search):
-    """Keep a search's result for the session and data folder, so reports that
-    compare tuned models reuse the fits of the tuning jobs."""
-    def run(spark: SparkSession, data_dir: str, **options):
-        key = (spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir, "flights"), search.__name__,
-               tuple(sorted(options.items())))
-        if key not in _SEARCHES:
-            _SEARCHES[key] = search(spark, data_dir, **options)
-        return _SEARCHES[key]
-    run.__name__ = search.__name__
-    run.__doc__ = search.__doc__
-    return run
-
-
-@_remembered
+@remembered("flights")
 def threshold_search(spark: SparkSession, data_dir: str):
     rows = classifier_rows(spark, data_dir)
     train = rows.where(F.col("side") == "train")
@@ -566,7 +584,7 @@ def flight_late_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFram
     return found.table
 
 
-@_remembered
+@remembered("flights")
 def elastic_search(spark: SparkSession, data_dir: str):
     rows = classifier_rows(spark, data_dir)
     train = rows.where(F.col("side") == "train")
@@ -585,7 +603,7 @@ def flight_late_elastic_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.table
 
 
-@_remembered
+@remembered("flights")
 def logistic_cv_search(spark: SparkSession, data_dir: str, folds: int = 5):
     rows = classifier_rows(spark, data_dir)
     train = _with_fold(rows.where(F.col("side") == "train"), folds)
@@ -636,6 +654,7 @@ def _f1_of(model, rows: DataFrame) -> float:
     return metrics.weighted_f1(model.transform(rows))
 
 
+@remembered("flights")
 def boosted_search(spark: SparkSession, data_dir: str, parallelism: int = 4):
     rows = classifier_rows(spark, data_dir)
     train = rows.where(F.col("side") == "train")
@@ -653,3 +672,23 @@ def flight_late_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     found = boosted_search(spark, data_dir)
     metrics.publish_report(spark, "flight_late_boosted_trees", classifier_test_report(spark, data_dir, found.best_model))
     return found.table
+
+
+# ---------------------------------------------------------------- report on all models
+
+def flight_model_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-set error of each fitted and tuned flight model: RMSE in minutes, or weighted F1.
+
+    Searches that ran earlier in the session are not repeated. All models score the same rows.
+    """
+    ensure_context_checkpoint_dir(spark)
+    test = model_rows(spark, data_dir).where(F.col("side") == "test").select("flight_id", *FEATURES, "ArrDelay", "label").checkpoint()
+    size = test.count()
+    ridges = {"ridge": fit_delay_regression(spark, data_dir),
+              "ridge_holdout": regression_holdout_search(spark, data_dir).best_model,
+              "ridge_cv": regression_cv_search(spark, data_dir).best_model}
+    report = [(name, "rmse", metrics.rmse(model.transform(test)), size) for name, model in ridges.items()]
+    late = test.withColumn("label", threshold_label("ArrDelay", LATE_MINUTES))
+    trees = boosted_search(spark, data_dir).best_model
+    report.append(("boosted_trees", "weighted_f1", metrics.weighted_f1(trees.transform(late)) if size else None, size))
+    return spark.createDataFrame(report, "model string, metric string, value double, test_rows bigint")

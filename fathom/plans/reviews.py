@@ -371,3 +371,19 @@ def review_topic_report(spark: SparkSession, data_dir: str,
                   .drop("review_date"))
     csv_sink(report, scratch_path(spark, "topic-report"), header=False)
     return report
+
+
+def review_topic_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airline and topic: the topic's terms, how much reviewers write about it, and their mean rating.
+
+    Each review counts towards a topic by the topic's share of its mixture. Reviews without a
+    rating, or without any word of the vocabulary, are left out.
+    """
+    terms = review_topics(spark, data_dir).groupBy("topic").agg(
+        F.array_sort(F.collect_list(F.struct("term_rank", "term")))["term"].alias("terms"))
+    rated = review_document_topics(spark, data_dir).where(F.col("rating").isNotNull() & F.exists("mixture", lambda w: w > 0))
+    weighed = (rated.select("airline", "rating", F.posexplode("mixture").alias("topic", "w"))
+               .groupBy("airline", "topic")
+               .agg(F.count(F.lit(1)).alias("reviews"), F.sum("w").alias("weight"), F.sum(F.col("w") * F.col("rating")).alias("total")))
+    return weighed.join(F.broadcast(terms), "topic").select(
+        "airline", "topic", "terms", "reviews", "weight", F.try_divide("total", "weight").alias("mean_rating"))

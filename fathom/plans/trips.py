@@ -111,3 +111,40 @@ SELECT base, CAST(hour(try_strptime(pickup_time, '%m/%d/%Y %H:%M:%S')) AS INTEGE
        count(*) AS pickups, count(fare) AS fares, avg(fare) AS mean_fare
 FROM trips WHERE try_strptime(pickup_time, '%m/%d/%Y %H:%M:%S') IS NOT NULL GROUP BY 1, 2
 """
+
+
+def trips_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per extract and base, with fares estimated where an extract lacks them.
+
+    The estimate is the least-squares line of fare by distance over all trips that have both.
+    It is not rounded and may be negative. Where those trips show fewer than two distances,
+    nothing is estimated. NaN and infinite figures count as missing.
+    """
+    def known(name: str):
+        return F.when(F.abs(name) < float("inf"), F.col(name)).alias(name)
+
+    df = (trips(spark, data_dir).select("trip_id", "source_file", "base", known("distance_traveled"), known("fare"))
+          .distinct())
+    fare, distance = F.col("fare"), F.col("distance_traveled")
+    line = df.where(fare.isNotNull() & distance.isNotNull()).agg(
+        F.struct(F.regr_slope(fare, distance).alias("slope"), F.regr_intercept(fare, distance).alias("start"))).scalar()
+    estimate = F.when(fare.isNull(), line["start"] + line["slope"] * distance)
+    return (df.withColumn("estimate", estimate).groupBy("source_file", "base")
+            .agg(F.count(F.lit(1)).alias("trips"), F.count("fare").alias("known"), F.count("estimate").alias("estimated"),
+                 F.coalesce(F.sum("fare"), F.lit(0.0)).alias("revenue_known"),
+                 F.coalesce(F.sum("estimate"), F.lit(0.0)).alias("revenue_estimated")))
+
+
+TRIPS_REVENUE_REPORT_SQL = """
+WITH t AS (
+  SELECT DISTINCT trip_id, source_file, base,
+         CASE WHEN CAST(distance_traveled AS VARCHAR) NOT IN ('nan', 'inf', '-inf') THEN distance_traveled END AS distance,
+         CASE WHEN CAST(fare AS VARCHAR) NOT IN ('nan', 'inf', '-inf') THEN fare END AS fare
+  FROM trips),
+line AS (SELECT regr_slope(fare, distance) AS slope, regr_intercept(fare, distance) AS start,
+                count(DISTINCT distance) AS distances FROM t WHERE fare IS NOT NULL AND distance IS NOT NULL),
+e AS (SELECT t.*, CASE WHEN fare IS NULL AND distances > 1 THEN start + slope * distance END AS estimate FROM t, line)
+SELECT source_file, base, count(*) AS trips, count(fare) AS known, count(estimate) AS estimated,
+       coalesce(sum(fare), 0) AS revenue_known, coalesce(sum(estimate), 0) AS revenue_estimated
+FROM e GROUP BY source_file, base
+"""
