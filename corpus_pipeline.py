@@ -16,6 +16,11 @@ from fathom.session import Workspace
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def _set_aside(docs: DataFrame, *names: str) -> DataFrame:
+    """`docs` with other names for those columns that are named like the ones a stage adds."""
+    return docs.toDF(*[f"own column {k}" if c.lower() in names else c for k, c in enumerate(docs.columns)])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter or a likely language; name the language where it's missing.
 
@@ -24,9 +29,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     network = language_id.fit(docs.select("text", "lang"))
     if not network.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, network)
+    plain = _set_aside(docs, "lang_pred", "score", "has letters")
+    found = language_id.identify(plain, network)
     return (found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
+            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(plain.columns).toDF(*docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,12 +40,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Rows are told apart by their place in the files read, as doc_id may repeat or be null.
     """
-    placed = docs.withColumn("own row", F.monotonically_increasing_id())
+    plain = _set_aside(docs, "own row", "own cell", "marked")
+    placed = plain.withColumn("own row", F.monotonically_increasing_id())
     groups = ngram_join.jaccard_groups(placed.select(F.col("own row").alias("doc_id"), "text"), n=5, same=80, of=100)
     others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("own row"))
     placed = marked(placed, "own row", others)
     kept = placed.where("not marked").union(placed.where("marked").join(others, "own row", "left_anti").select(placed.columns))
-    return kept.select(docs.columns)
+    return kept.select(plain.columns).toDF(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
