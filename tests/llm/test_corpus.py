@@ -216,6 +216,19 @@ def test_documents_stay_when_no_language_is_labelled(spark):
     assert {(r.doc_id, r.lang) for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {(0, None), (3, None)}
 
 
+def test_stages_keep_columns_named_like_their_own(spark, tmp_path):
+    texts = ["the sun is over the hill and the moon is not", "le soleil est sur la colline et la lune dort"] * 8
+    rows = [(i, t, ("en", "fr")[i % 2], i, f"p{i}", -i, i) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, score int, lang_pred string, marked int, `own row` int"
+                          ).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    known = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert known.schema == docs.schema and sorted(map(tuple, known.collect())) == rows
+    single = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert single.columns == docs.columns and sorted(r.lang for r in single.collect()) == ["en", "fr"]
+    assert all(tuple(r) in rows for r in single.collect())
+
+
 def test_text_scores_match_counts(spark):
     texts = ["a b a", "b C", "a c d", None, "", "zz top"] * 3
     docs = documents(spark, texts)
