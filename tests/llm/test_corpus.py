@@ -47,6 +47,25 @@ def test_jaccard_groups_match_brute_force(spark):
     assert ngram_join.jaccard_groups(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_texts_of_common_passages_are_not_compared_in_full(spark, monkeypatch):
+    """Each of these made-up texts shares passages with most others, but none is similar to another."""
+    rng = random.Random(8)
+    passages = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(20)) for _ in range(60)]
+    texts = [" ".join(rng.sample(passages, 15)) for _ in range(60)]
+    pairs = []
+    write = ngram_join.Workspace.table
+
+    def table(work, df, name, keep=False):
+        written = write(work, df, name, keep)
+        if name == "near":
+            pairs.append(written.count())
+        return written
+    monkeypatch.setattr(ngram_join.Workspace, "table", table)
+    groups = ngram_join.jaccard_groups(documents(spark, texts), n=5, same=80).collect()
+    assert len({r.component_id for r in groups}) == 60
+    assert sum(pairs) == 0
+
+
 def test_embedding_groups(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(300, 16))
