@@ -1,5 +1,9 @@
 import math
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+
 from fathom.plans import flights as FL
 from fathom.plans import movies as M
 
@@ -78,3 +82,20 @@ def test_als_searches_never_nan(spark, small_dir):
     assert _report(spark, "movie_als_cv_tuning")["rmse"] > 0
     scores = spark.table("movie_als_implicit_scores")
     assert scores.columns == ["userId", "movieId", "title", "trueLabel", "preference"] and scores.count() > 0
+
+
+def test_boosted_trees_on_counted_flights_equal_those_on_single_flights(spark):
+    """The flights are made up for the test."""
+    rows = spark.range(8000).selectExpr(
+        "cast(id % 31 as int) as DayofMonth", "cast(pmod(hash(id, 3), 57) as int) as OriginAirportID",
+        "cast(pmod(hash(id), 40) * pmod(hash(id, 1), 12) - 9 as int) as DepDelay",
+        "cast(pmod(hash(id), 40) * pmod(hash(id, 1), 12) + pmod(hash(id, 2), 60) + id % 31 > 90 as double) as label")
+    bins = FL._tree_bins(rows)
+    cells = FL._tree_cells(rows, bins)
+    assert cells.count() < 8000 and cells.agg({"flights": "sum"}).first()[0] == 8000
+    counted = FL._boosted(bins, 3, 0.0, 0.1).fit(cells).transform(rows)
+    single = Pipeline(stages=[VectorAssembler(inputCols=FL.TREE_FEATURES, outputCol="plain"), GBTClassifier(
+        featuresCol="plain", labelCol="label", maxIter=10, maxDepth=3, stepSize=0.1, seed=7,
+        predictionCol="expected")]).fit(rows)
+    assert single.transform(counted.drop("rawPrediction", "probability")).where("prediction <> expected").count() == 0
+    assert counted.agg({"prediction": "sum"}).first()[0] > 0
