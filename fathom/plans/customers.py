@@ -8,8 +8,6 @@ share one fit and agree on the cluster numbers.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -18,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.operators.metrics import within_cluster_sse
+from fathom.operators.segmentation import segmentations
 from fathom.operators.stats import describe_numeric, to_long
 from fathom.session import ensure_context_checkpoint_dir, scratch_path
 from fathom.sources.catalogue import csv_to_catalogue
@@ -153,13 +152,6 @@ def catalogue_from_csv(spark: SparkSession, path: str, table: str = CATALOGUE_TA
 
 # ---------------------------------------------------------------- number of segments
 
-def _cheapest_fit(rows: DataFrame, k: int, starts: int) -> KMeansModel:
-    """The fit with the lowest cost of several random starts; one start can end in a poor optimum."""
-    fits = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-5, featuresCol="features", predictionCol="cluster").fit(rows)
-            for seed in range(starts)]
-    return min(fits, key=lambda model: model.summary.trainingCost)
-
-
 def compare_segment_counts(rows: DataFrame, counts=SEGMENT_COUNTS, starts: int = STARTS) -> DataFrame:
     """Per number of segments: customers, cost, silhouette, and whether its silhouette is the highest.
 
@@ -170,20 +162,10 @@ def compare_segment_counts(rows: DataFrame, counts=SEGMENT_COUNTS, starts: int =
     schema = "k int, customers bigint, cost double, silhouette double, is_best boolean"
     rows = rows.select("features").persist(StorageLevel.MEMORY_AND_DISK)
     customers = rows.count()
-    if not customers:
-        rows.unpersist()
-        return spark.createDataFrame([], schema)
-    judge = ClusteringEvaluator(featuresCol="features", predictionCol="cluster", metricName="silhouette", distanceMeasure="squaredEuclidean")
-
-    def figures(k: int) -> tuple[int, float, float | None]:
-        model = _cheapest_fit(rows, k, starts)
-        some = len([size for size in model.summary.clusterSizes if size]) > 1
-        return k, float(model.summary.trainingCost), float(judge.evaluate(model.transform(rows))) if some else None
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        found = list(pool.map(figures, counts))
+    found = segmentations(rows, counts, starts) if customers else {}
     rows.unpersist()
-    best = max(found, key=lambda f: (f[2] if f[2] is not None else -2.0, -f[0]))[0]
-    return spark.createDataFrame([(k, customers, cost, value, k == best) for k, cost, value in found], schema)
+    best = max(found, key=lambda k: (-2.0 if found[k].silhouette is None else found[k].silhouette, -k), default=None)
+    return spark.createDataFrame([(k, customers, fit.cost, fit.silhouette, k == best) for k, fit in found.items()], schema)
 
 
 def customer_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:

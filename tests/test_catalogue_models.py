@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from fathom.operators import segmentation
 from fathom.plans import customers, flights, recommended
 from fathom.sources import catalogue
 from fathom.streaming import forecasts as forecast
@@ -44,6 +47,29 @@ def test_the_true_number_of_segments_is_best(spark):
     assert customers.compare_segment_counts(rows.limit(0)).count() == 0
 
 
+def test_all_segment_counts_share_their_passes(spark):
+    rng = np.random.default_rng(5)
+    points = np.round(rng.normal(size=(400, 3)) * [5, 20, 1] + 20 * rng.integers(0, 3, (400, 1)))
+    rows = spark.createDataFrame([(p,) for p in [*points.tolist(), *points[:50].tolist()]], "p array<double>").select(array_to_vector("p").alias("features"))
+    last_job = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    rows.count()
+    before = last_job()
+    found = segmentation.segmentations(rows, range(2, 11), starts=4)
+    assert last_job() - before < 130  # 36 fits of at least ten jobs each would take more
+    for k, fit in found.items():
+        model = KMeans(k=k, seed=1).fit(rows)
+        assert len(fit.centres) == k and fit.cost <= 1.1 * model.summary.trainingCost
+    centres = found[4].centres
+    labels = [(p, int(((np.array(p) - centres) ** 2).sum(1).argmin())) for p in [*points.tolist(), *points[:50].tolist()]]
+    labelled = spark.createDataFrame(labels, "p array<double>, prediction int").select(array_to_vector("p").alias("features"), "prediction")
+    assert abs(ClusteringEvaluator().evaluate(labelled) - found[4].silhouette) < 1e-9
+
+
+def test_equal_customers_are_one_segment(spark):
+    rows = spark.createDataFrame([([1.0, 2.0],)] * 5, "p array<double>").select(array_to_vector("p").alias("features"))
+    assert [tuple(r) for r in customers.compare_segment_counts(rows, [2, 3]).collect()] == [(2, 5, 0.0, None, True), (3, 5, 0.0, None, False)]
+
+
 def test_recommendations_are_learned_from_words(spark, mid_dir):
     got = recommended.review_recommendation_classifier(spark, mid_dir)
     rows = recommended.labelled_words(recommended.reviews(spark, mid_dir)).where("side <> 'train'")
