@@ -27,7 +27,9 @@ from pyspark.sql import DataFrame
 from fathom.llm import textarrays as ta
 
 MARK = "▁"
-KEPT_WORDS = 300_000
+# The words of so many bytes of text are held at once; as Python strings they take many times that.
+TEXT_BYTES = ta.CHUNK_BYTES // 4
+KEPT_WORDS = 150_000
 KEPT_STATES = 300_000
 _NORMAL, _UNKNOWN, _USER, _BYTE = 1, 2, 4, 6
 
@@ -292,7 +294,7 @@ def _coded(shared, decode: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         encoder, table = model.encoder, piece_bytes(model)
-        for chunk in ta.chunks(batches):
+        for chunk in ta.chunks(batches, most=TEXT_BYTES):
             texts = ta.column(chunk, "text")
             ids = encoder.encode(texts.to_pylist())
             ends = np.cumsum([0, *(len(own) // 4 for own in ids)])

@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import os
 import random
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -157,6 +159,19 @@ def test_best_path_of_a_unigram_model():
     assert [model.pieces[i] for i in ids] == ["▁a", "bc"]
 
 
+def test_coding_holds_few_words_at_once():
+    letters = "abcdefghij"
+    model = sentencepiece.PieceModel(["<unk>", *letters, "▁"], [2] + [1] * 11, {c: -1.0 for c in letters + "▁"}, False, True)
+    words = ["".join(letters[int(d)] for d in f"{k * 7919 % 10**6:06}") for k in range(200_000)]
+    texts = pa.RecordBatch.from_arrays([pa.array([" ".join(words[k:k + 100]) for k in range(0, len(words), 100)])], names=["text"])
+    tracemalloc.start()
+    coded = sentencepiece._coded(SimpleNamespace(value=model), decode=False)(iter([texts]))
+    assert sum(part.num_rows for part in coded) == 2000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # All names and numbers are made up for the test.
     text = "Mrs Anna Berg (anna.b@mail.example.com, +1 (555) 010-7788) met Mr. Iwo Kral. Anna Berg: 10.0.12.255, 4111 1111 1111 1111"
